@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows; reads no more than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Marks `df` for broadcast when it provably has at most `max_rows` rows.
+
+    Larger sides are left to a shuffled join (which adaptive execution can still
+    turn into a broadcast, or split when a key is skewed).
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
