@@ -77,16 +77,17 @@ def parse_export_datetime(text) -> Column:
 
 def format_wire_ts(ts) -> Column:
     """Renders a timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, dropping the fraction."""
-    secs = F.unix_seconds(col_(ts))
+    t = col_(ts)
+    secs = F.unix_seconds(t)
     day = F.date_from_unix_date(F.floor(secs / _DAY).cast("int"))
     sod = F.pmod(secs, F.lit(_DAY))
-    return F.format_string(
+    return F.when(t.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_format(day, "yyyy-MM-dd"),
         (sod / _HOUR).cast("int"),
         (F.pmod(sod, F.lit(_HOUR)) / 60).cast("int"),
         F.pmod(sod, F.lit(60)).cast("int"),
-    )
+    ))
 
 
 def mark_literal(value: dt.datetime | None) -> Column:
