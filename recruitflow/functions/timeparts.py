@@ -100,6 +100,13 @@ def mark_literal(value: dt.datetime | None) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """A UTC datetime from Unix microseconds collected off a one-row aggregate."""
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
+
+
 def after_mark_second(ts, mark: dt.datetime) -> Column:
     """`ts` cut to the second is strictly after `mark`.
 

@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recruitflow.functions.timeparts import INITIAL_MARK, after_mark_second, mark_literal, to_second
+from recruitflow.functions.timeparts import (
+    INITIAL_MARK, after_mark_second, from_micros, mark_literal, to_second,
+)
 from recruitflow.operators.events import one_per_key
 from recruitflow.operators.fact import job_dimension as project_job_dimension
 from recruitflow.sources.tables import TableSet
@@ -85,8 +87,7 @@ def sink_high_water_mark(spark: SparkSession, base: str) -> DataFrame:
 
 def read_mark(fact: DataFrame) -> dt.datetime:
     """Collects the fact's mark; only the one-row aggregate reaches the driver."""
-    value = fact_mark(fact).first()["mark"]
-    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    return from_micros(fact_mark(fact).select(F.unix_micros("mark").alias("m")).first()["m"])
 
 
 def new_events(tracking: DataFrame, mark: dt.datetime) -> DataFrame:
