@@ -193,3 +193,55 @@ def fact_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Grains where the stored fact and a fresh count from events disagree."""
     t = TableSet(spark, base)
     return reconciliation(t.fact_partials(), t.tracking())
+
+
+# DuckDB SQL stating what the pure refresh reports return, over views named after the tables.
+REFRESH_FACT_COMPANY_SQL = """
+SELECT f.job_id, f.dates, f.hours, f.publisher_id, j.company_id, f.campaign_id, f.group_id,
+       f.disqualified_application, f.qualified_application, f.conversion, f.clicks, f.bid_set, f.spend_hour,
+       f.sources, f.lastest_update_time
+FROM fact_partials f LEFT JOIN job j ON j.id = f.job_id
+"""
+
+FACT_RECONCILIATION_SQL = """
+WITH m AS (SELECT date_trunc('second', max(lastest_update_time)) AS mark FROM fact_partials),
+f AS (
+  SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,
+         coalesce(sum(clicks), 0) AS fc, coalesce(sum(spend_hour), 0) AS fs, coalesce(sum(conversion), 0) AS fv,
+         coalesce(sum(qualified_application), 0) AS fq, coalesce(sum(disqualified_application), 0) AS fd
+  FROM (SELECT DISTINCT * FROM fact_partials) GROUP BY ALL
+),
+ev AS (
+  SELECT DISTINCT create_time, custom_track, coalesce(bid, 0) AS bid, coalesce(job_id, 0) AS job_id,
+         CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER) AS DATE) AS dates,
+         CAST(floor(epoch(ts) / 3600) % 24 AS INTEGER) AS hours,
+         coalesce(publisher_id, 0) AS publisher_id, coalesce(campaign_id, 0) AS campaign_id,
+         coalesce(group_id, 0) AS group_id
+  FROM tracking, m
+  WHERE ts IS NOT NULL AND date_trunc('second', ts) <= m.mark
+    AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
+),
+e AS (
+  SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,
+         count(*) FILTER (WHERE custom_track = 'click') AS ec,
+         coalesce(sum(bid) FILTER (WHERE custom_track = 'click'), 0) AS es,
+         count(*) FILTER (WHERE custom_track = 'conversion') AS ev,
+         count(*) FILTER (WHERE custom_track = 'qualified') AS eq,
+         count(*) FILTER (WHERE custom_track = 'unqualified') AS ed
+  FROM ev GROUP BY ALL
+),
+j AS (
+  SELECT coalesce(f.job_id, e.job_id) AS job_id, coalesce(f.dates, e.dates) AS dates,
+         coalesce(f.hours, e.hours) AS hours, coalesce(f.publisher_id, e.publisher_id) AS publisher_id,
+         coalesce(f.campaign_id, e.campaign_id) AS campaign_id, coalesce(f.group_id, e.group_id) AS group_id,
+         CAST(coalesce(fc, 0) AS BIGINT) AS fact_clicks, CAST(coalesce(ec, 0) AS BIGINT) AS event_clicks,
+         CAST(coalesce(fs, 0) AS BIGINT) AS fact_spend, CAST(coalesce(es, 0) AS BIGINT) AS event_spend,
+         CAST(coalesce(fv, 0) AS BIGINT) AS fact_conversion, CAST(coalesce(ev, 0) AS BIGINT) AS event_conversion,
+         CAST(coalesce(fq, 0) AS BIGINT) AS fact_qualified, CAST(coalesce(eq, 0) AS BIGINT) AS event_qualified,
+         CAST(coalesce(fd, 0) AS BIGINT) AS fact_disqualified, CAST(coalesce(ed, 0) AS BIGINT) AS event_disqualified
+  FROM f FULL JOIN e USING (job_id, dates, hours, publisher_id, campaign_id, group_id)
+)
+SELECT * FROM j
+WHERE fact_clicks <> event_clicks OR fact_spend <> event_spend OR fact_conversion <> event_conversion
+   OR fact_qualified <> event_qualified OR fact_disqualified <> event_disqualified
+"""
