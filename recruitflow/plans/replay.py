@@ -25,6 +25,7 @@ from recruitflow.functions.timeparts import INITIAL_MARK, utc_hour_start
 from recruitflow.operators import fact as FT
 from recruitflow.operators import messages as MSG
 from recruitflow.operators.joins import bounded_broadcast
+from recruitflow.operators.partitioning import spread
 from recruitflow.operators.events import with_grain
 from recruitflow.operators.metrics import funnel_from_grain
 from recruitflow.schemas import COUNTED_ACTIONS, FACT_COLUMNS, GRAIN
@@ -88,4 +89,4 @@ def replay_polling(events: DataFrame, job: DataFrame) -> DataFrame:
 def replay_polling_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Replays hourly polling cycles over topic arrival and returns every appended fact row."""
     t = TableSet(spark, base)
-    return replay_polling(MSG.wire_events(t.wire_messages()), t.job())
+    return replay_polling(MSG.wire_events(spread(t.wire_messages())), t.job())
