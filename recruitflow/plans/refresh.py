@@ -111,15 +111,19 @@ def merge_into_totals(totals: DataFrame, cycle_rows: DataFrame) -> DataFrame:
 def merge_cycle(tracking: DataFrame, job: DataFrame, totals: FactTable) -> CyclePlan:
     """Upserts one refresh cycle into a compacted fact, rewriting only the dates it touches.
 
-    All touched dates are replaced in one job commit; rerunning finds the mark
+    Merged rows carry the load label; dates still holding rows with another
+    label are rewritten too, so after the first merge only touched dates are.
+    All rewritten dates are replaced in one job commit; rerunning finds the mark
     already advanced and changes nothing.
     """
     plan = plan_cycle(tracking, job, totals.mark())
     if plan.rows is None:
         return plan
     cycle_rows = plan.rows.checkpoint(eager=True)
-    dates = bounded_broadcast(cycle_rows.select("dates").distinct(), 100_000)
-    stored = totals.read().join(dates, "dates", "left_semi")
+    stored_all = totals.read()
+    relabel = stored_all.where(F.col("sources") != FT.DEFAULT_SOURCE_LABEL).select("dates")
+    dates = bounded_broadcast(cycle_rows.select("dates").union(relabel).distinct(), 100_000)
+    stored = stored_all.join(dates, "dates", "left_semi")
     merged = merge_into_totals(stored, cycle_rows).checkpoint(eager=True)
     totals.replace_dates(merged)
     return plan
