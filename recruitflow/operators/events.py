@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recruitflow.functions.timeparts import utc_date, utc_hour
 from recruitflow.schemas import COUNTED_ACTIONS, EVENT_IDS
@@ -34,8 +35,16 @@ def one_per_event(df: DataFrame) -> DataFrame:
 
 
 def one_per_key(df: DataFrame, key: str = "create_time") -> DataFrame:
-    """One row per `key`, for rows that may hold columns distinct() cannot compare."""
-    return df.dropDuplicates([key])
+    """One row per `key` for rows that are copies of each other, map columns included.
+
+    Maps cannot be compared, so each map is turned into its sorted entries for
+    the hash-based `distinct` and rebuilt afterwards.
+    """
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps:
+        return df.distinct()
+    flat = df.select(*[F.array_sort(F.map_entries(c)).alias(c) if c in maps else F.col(c) for c in df.columns])
+    return flat.distinct().select(*[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
 def zero_if_null(c: str) -> Column:

@@ -70,23 +70,32 @@ def action_counts(tracking: DataFrame, actions=("conversion", "qualified", "unqu
     return ev.groupBy("custom_track", *GRAIN).agg(F.count(F.lit(1)).alias("events"))
 
 
+def metric_tables(tracking: DataFrame) -> list[DataFrame]:
+    """Separate click, conversion, qualified and unqualified metric tables per grain.
+
+    Each table keeps only the grains where its action occurred. They are cut from
+    one shared aggregate by filters on its outputs, so Spark scans and shuffles
+    the events once and reuses that exchange for all four tables.
+    """
+    per_grain = funnel_from_grain(with_grain(counted_events(tracking)))
+    clicks = per_grain.where(F.col("clicks").isNotNull()).select(*GRAIN, "clicks", "bid_set", "spend_hour")
+    tables = [clicks]
+    for name in ("conversion", "qualified_application", "disqualified_application"):
+        tables.append(per_grain.where(F.col(name).isNotNull()).select(*GRAIN, name))
+    return tables
+
+
+def join_metrics_full_outer(tables: list[DataFrame], keys: list[str] = GRAIN) -> DataFrame:
+    """Combines metric tables by full outer joins on the keys; absent metrics stay null."""
+    return functools.reduce(lambda a, b: a.join(b, keys, "full"), tables)
+
+
 def funnel_metrics_by_join(tracking: DataFrame) -> DataFrame:
-    """The funnel built as four separate metric tables combined by full outer joins.
+    """The funnel combined from the four per-action metric tables by full outer joins.
 
-    Equal to `hourly_funnel_metrics`; kept for callers whose metric tables come
-    from separate sources. The shared deduplicated input is one subtree, so Spark
-    reuses its shuffle across the four branches.
+    Equal to `hourly_funnel_metrics` row for row.
     """
-    ev = with_grain(counted_events(tracking))
-    clicks = (ev.where(F.col("custom_track") == "click").groupBy(*GRAIN)
-              .agg(F.count(F.lit(1)).alias("clicks"), F.sum(F.col("bid").cast("long")).alias("spend_hour"))
-              .select(*GRAIN, "clicks", ratio_half_up("spend_hour", "clicks").alias("bid_set"), "spend_hour"))
-    parts = [clicks]
-    for name, action in (("conversion", "conversion"), ("qualified_application", "qualified"),
-                         ("disqualified_application", "unqualified")):
-        parts.append(ev.where(F.col("custom_track") == action).groupBy(*GRAIN)
-                     .agg(F.count(F.lit(1)).alias(name)))
-    joined = functools.reduce(lambda a, b: a.join(b, GRAIN, "full"), parts)
+    joined = join_metrics_full_outer(metric_tables(tracking))
     return joined.select(*GRAIN, "clicks", "bid_set", "spend_hour", "conversion",
                          "qualified_application", "disqualified_application")
 
@@ -111,14 +120,14 @@ def merge_partials(fact: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
         F.sum("conversion").alias("conversion"),
         F.sum("clicks").alias("clicks"),
         F.sum("spend_hour").alias("spend_hour"),
-        F.max(F.col("sources") == "Cassandra").alias("_exact_label"),
-        F.min("sources").alias("_min_label"),
+        F.collect_set("sources").alias("_labels"),
         F.max("lastest_update_time").alias("lastest_update_time"),
     )
     merged = agg.select(
         *keys, "company_id", "disqualified_application", "qualified_application", "conversion", "clicks",
         ratio_half_up("spend_hour", "clicks").alias("bid_set"), "spend_hour",
-        F.when(F.col("_exact_label"), F.lit("Cassandra")).otherwise(F.col("_min_label")).alias("sources"),
+        F.when(F.array_contains("_labels", "Cassandra"), F.lit("Cassandra"))
+        .otherwise(F.array_min("_labels")).alias("sources"),
         "lastest_update_time",
     )
     return merged.select(*[c for c in FACT_COLUMNS if c in merged.columns])

@@ -20,7 +20,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
-    """Settings the jobs are written for: adaptive execution, skew splitting, UTC session."""
+    """Settings the jobs are written for: adaptive execution, skew splitting, UTC session,
+    and RocksDB for streaming deduplication state that outgrows memory."""
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
@@ -28,4 +29,6 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -3,7 +3,8 @@ import json
 import pytest
 
 from recruitflow.plans import dimensions, scans
-from tests.compare import assert_matches_sql, duck, spark_rows
+from recruitflow.schemas import CAMPAIGN_RAW
+from tests.compare import assert_matches_sql, duck
 
 CASES = [
     ("scan_tracking", scans.scan_tracking, scans.SCAN_TRACKING_SQL),
@@ -31,7 +32,7 @@ def test_matches_oracle(spark, sf_dir, name, job, sql):
 
 
 def test_publisher_documents_match_python_parsing(spark, sf_dir):
-    got = {r["publisher_id"]: r for r in reports_rows(spark, sf_dir)}
+    got = {r["publisher_id"]: r for r in dimensions.publisher_documents(spark, sf_dir).collect()}
     rows = duck(sf_dir).execute("SELECT id, publisher_name, countries, data_sharing FROM publisher").fetchall()
     assert len(got) == len(rows)
     for pid, name, countries, sharing in rows:
@@ -50,14 +51,10 @@ def test_publisher_documents_match_python_parsing(spark, sf_dir):
                 [(p.get("field"), p.get("enabled")) for p in parsed]
 
 
-def reports_rows(spark, sf_dir):
-    return dimensions.publisher_documents(spark, sf_dir).collect()
-
-
 def test_seed_csv_with_quoted_json_and_mixed_times(spark, scratch_dir):
     # Made-up seed rows for the test: quoted JSON, a month-first time, a time fragment, a big budget.
     path = f"{scratch_dir}/campaign.csv"
-    header = ",".join(f.name for f in __import__("recruitflow.schemas", fromlist=["x"]).CAMPAIGN_RAW.fields)
+    header = ",".join(f.name for f in CAMPAIGN_RAW.fields)
     line = ('7,alice,3/1/2024 10:00,bob,42:14.4,1,Spring hiring,3000000000,USD,'
             '2024-03-01 00:00:00.25,2024-03-31 23:59:59,,1,0,daily,5,3,100,,1.5,2,'
             '"{""name"": ""ats, one"", ""k"": 1}"')
