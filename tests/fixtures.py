@@ -37,8 +37,13 @@ EVENTS = [
 
 def tracking(spark: SparkSession, cycles=(1, 2), copies: int = 1) -> DataFrame:
     rows = [r for r in EVENTS if r[1] in cycles] * copies
+    return tracking_from_rows(spark, [(r[0], r[2], r[3], r[4], r[5], r[6], r[7], r[8]) for r in rows])
+
+
+def tracking_from_rows(spark: SparkSession, rows) -> DataFrame:
+    """Rows of (create_time, ts, action, bid, job, publisher, campaign, group) padded to the event table."""
     df = spark.createDataFrame(
-        [(r[0], r[2], r[3], r[4], r[5], r[6], r[7], r[8]) for r in rows],
+        rows,
         "create_time string, ts timestamp, custom_track string, bid int, job_id bigint, publisher_id bigint, "
         "campaign_id bigint, group_id bigint")
     present = set(df.columns)
