@@ -61,9 +61,9 @@ def run_cycle(tracking: DataFrame, job: DataFrame, fact: FactTable,
     Returns the plan; `stamp` is None when the cycle appended nothing.
     """
     plan = plan_cycle(tracking, job, fact.mark(), label)
-    if plan.rows is None or not fact.append(plan.rows, planned_mark=plan.mark):
+    if plan.rows is None or not fact.append(plan.rows, planned_mark=plan.mark, stamp=plan.stamp):
         return CyclePlan(plan.mark, None, None)
-    return CyclePlan(plan.mark, plan.stamp, fact.rows_of_load(plan.stamp))
+    return CyclePlan(plan.mark, plan.stamp, fact.rows_of_load(plan.stamp, after=plan.mark))
 
 
 def run_until_idle(tracking: DataFrame, job: DataFrame, fact: FactTable, max_cycles: int = 1000) -> int:
@@ -126,17 +126,18 @@ def merge_cycle(tracking: DataFrame, job: DataFrame, totals: FactTable) -> Cycle
     stored = stored_all.join(dates, "dates", "left_semi")
     merged = merge_into_totals(stored, cycle_rows).checkpoint(eager=True)
     totals.replace_dates(merged)
+    totals.record_mark(plan.stamp)
     return plan
 
 
 def rebuilt_dates(fact: DataFrame, tracking: DataFrame, job: DataFrame,
-                  first: dt.date, last: dt.date) -> DataFrame:
+                  first: dt.date, last: dt.date, mark: dt.datetime | None = None) -> DataFrame:
     """The fact with dates in [first, last] recomputed from events up to the fact's mark.
 
     Rows of other dates are kept unchanged; rebuilt rows carry the mark as their
     stamp so the next refresh starts where it would have.
     """
-    mark = read_mark(fact)
+    mark = mark or read_mark(fact)
     in_range = (utc_date("ts") >= F.lit(first)) & (utc_date("ts") <= F.lit(last))
     events = tracking.where(F.col("ts").isNotNull() & at_or_before_mark_second("ts", mark) & in_range)
     rebuilt = FT.shape_fact(FT.with_company(M.hourly_funnel_metrics(events), job), mark_literal(mark))
@@ -147,7 +148,7 @@ def rebuilt_dates(fact: DataFrame, tracking: DataFrame, job: DataFrame,
 def rebuild_dates(fact: FactTable, tracking: DataFrame, job: DataFrame, first: dt.date, last: dt.date) -> None:
     """Recomputes a date range and replaces those dates' partitions in one commit."""
     stored = fact.read()
-    new = rebuilt_dates(stored, tracking, job, first, last).where(
+    new = rebuilt_dates(stored, tracking, job, first, last, mark=fact.mark()).where(
         (F.col("dates") >= F.lit(first)) & (F.col("dates") <= F.lit(last)))
     fact.replace_dates(new.checkpoint(eager=True))
 

@@ -7,6 +7,13 @@ the mark it was planned from and is skipped when the table has moved on, so a
 repeated write of the same cycle adds nothing. Rewrites (compaction, rebuilding
 dates) replace whole date partitions in one job commit with dynamic partition
 overwrite, so readers see the old or the new partition, never a mix.
+
+Finding the mark must not read every stamp of a large table. After each load
+commits, its stamp is recorded in a small `_marks` folder (Spark skips folders
+starting with `_` when it lists the table). A recorded stamp never exceeds the
+true mark, and every row of a later load holds events timed after it, so the
+mark is the larger of the recorded stamp and the latest stamp in date
+partitions on or after its date: only the newest partitions are read.
 """
 
 from __future__ import annotations
@@ -38,25 +45,61 @@ class FactTable:
             return self.spark.createDataFrame([], FACT)
         return df.select(*FACT_COLUMNS)
 
+    @property
+    def marks_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_marks"
+
+    def recorded_mark(self) -> dt.datetime | None:
+        """The latest stamp recorded by a committed load, if any."""
+        try:
+            marks = self.spark.read.schema("stamp_micros bigint").parquet(self.marks_path)
+        except AnalysisException:
+            return None
+        return from_micros(marks.agg(F.max("stamp_micros").alias("m")).first()["m"])
+
     def mark(self) -> dt.datetime:
         """The latest load stamp, or the initial mark when nothing is loaded.
 
-        Only the one-row aggregate reaches the driver.
+        Only date partitions on or after the recorded mark's date are read, and
+        only the one-row aggregate reaches the driver.
         """
-        row = self.read().agg(F.unix_micros(
-            F.coalesce(F.max("lastest_update_time"), mark_literal(INITIAL_MARK))).alias("mark")).first()
-        return from_micros(row["mark"])
+        hint = self.recorded_mark()
+        rows = self.read()
+        if hint is not None:
+            rows = rows.where(F.col(PARTITION_COLUMN) >= F.lit(hint.date()))
+        row = rows.agg(F.unix_micros(F.max("lastest_update_time")).alias("m")).first()
+        found = [m for m in (hint, from_micros(row["m"])) if m is not None]
+        return max(found) if found else INITIAL_MARK
 
-    def rows_of_load(self, stamp: dt.datetime) -> DataFrame:
-        """The rows of the load stamped `stamp` (stamps rise strictly from load to load)."""
-        return self.read().where(F.col("lastest_update_time") == mark_literal(stamp))
+    def record_mark(self, stamp: dt.datetime) -> None:
+        """Records a committed load's stamp (one tiny file)."""
+        micros = int((stamp - from_micros(0)) / dt.timedelta(microseconds=1))
+        self.spark.range(1).select(F.lit(micros).alias("stamp_micros")).coalesce(1) \
+            .write.mode("append").parquet(self.marks_path)
 
-    def append(self, rows: DataFrame, planned_mark: dt.datetime | None = None) -> bool:
-        """Appends one load's rows; returns False when skipped because the mark moved on."""
+    def rows_of_load(self, stamp: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
+        """The rows of the load stamped `stamp` (stamps rise strictly from load to load).
+
+        `after`, the mark the load started from, limits the read to date
+        partitions that can hold its rows.
+        """
+        rows = self.read().where(F.col("lastest_update_time") == mark_literal(stamp))
+        if after is not None:
+            rows = rows.where(F.col(PARTITION_COLUMN) >= F.lit(after.date()))
+        return rows
+
+    def append(self, rows: DataFrame, planned_mark: dt.datetime | None = None,
+               stamp: dt.datetime | None = None) -> bool:
+        """Appends one load's rows; returns False when skipped because the mark moved on.
+
+        `stamp`, the load's stamp, is recorded once the rows are committed.
+        """
         if planned_mark is not None and self.mark() != planned_mark:
             return False
         (rows.select(*FACT_COLUMNS).write.mode("append")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
+        if stamp is not None:
+            self.record_mark(stamp)
         return True
 
     def replace_dates(self, rows: DataFrame) -> None:
