@@ -25,6 +25,7 @@ from recruitflow.operators.events import counted_events, with_grain
 from recruitflow.operators.joins import bounded_broadcast
 from recruitflow.plans.scans import read_mark
 from recruitflow.schemas import COUNTED_ACTIONS, FACT_COLUMNS, GRAIN
+from recruitflow.session import ensure_checkpoint_dir
 from recruitflow.sources.fact_table import FactTable
 from recruitflow.sources.tables import TableSet
 
@@ -81,6 +82,7 @@ def compacted(fact: DataFrame) -> DataFrame:
 
 def compact(fact: FactTable) -> None:
     """Replaces the stored fact with its merged totals, date partition by date partition in one commit."""
+    ensure_checkpoint_dir(fact.spark)
     fact.replace_dates(compacted(fact.read()).checkpoint(eager=True))
 
 
@@ -119,6 +121,7 @@ def merge_cycle(tracking: DataFrame, job: DataFrame, totals: FactTable) -> Cycle
     plan = plan_cycle(tracking, job, totals.mark())
     if plan.rows is None:
         return plan
+    ensure_checkpoint_dir(totals.spark)
     cycle_rows = plan.rows.checkpoint(eager=True)
     stored_all = totals.read()
     relabel = stored_all.where(F.col("sources") != FT.DEFAULT_SOURCE_LABEL).select("dates")
@@ -147,6 +150,7 @@ def rebuilt_dates(fact: DataFrame, tracking: DataFrame, job: DataFrame,
 
 def rebuild_dates(fact: FactTable, tracking: DataFrame, job: DataFrame, first: dt.date, last: dt.date) -> None:
     """Recomputes a date range and replaces those dates' partitions in one commit."""
+    ensure_checkpoint_dir(fact.spark)
     stored = fact.read()
     new = rebuilt_dates(stored, tracking, job, first, last, mark=fact.mark()).where(
         (F.col("dates") >= F.lit(first)) & (F.col("dates") <= F.lit(last)))

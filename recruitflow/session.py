@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables and stream checkpoints.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (`spark.checkpoint.dir`).
 
-    It lives under the session's checkpoint folder (`spark.checkpoint.dir`),
-    which on a cluster is shared storage every executor can reach.
+    On a cluster it must be set to shared storage every executor can reach. A
+    local-mode session without one gets a fresh temporary folder.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if not base:
-        raise RuntimeError("Set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder.")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        if not sc.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder.")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="recruitflow-checkpoints-"))
+        base = sc.getCheckpointDir()
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables and stream checkpoints, under the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def recommended_conf(shuffle_partitions: int) -> dict[str, str]:

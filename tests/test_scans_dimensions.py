@@ -66,3 +66,19 @@ def test_seed_csv_with_quoted_json_and_mixed_times(spark, scratch_dir):
     assert row["last_modified_date"] is None
     assert str(row["start_date"]) == "2024-03-01 00:00:00.250000"
     assert row["ats_data"] == '{"name": "ats, one", "k": 1}'
+
+
+def test_documents_round_trip_through_the_collection(spark, sf_dir, scratch_dir):
+    from recruitflow.operators.dimensions import DATA_SHARING
+    from recruitflow.sources.documents import DocumentCollection
+    from pyspark.sql import types as T
+    docs = dimensions.publisher_documents(spark, sf_dir)
+    collection = DocumentCollection(f"{scratch_dir}/publishers")
+    collection.append(docs)
+    schema = T.StructType([
+        T.StructField("publisher_id", T.LongType()), T.StructField("publisher_name", T.StringType()),
+        T.StructField("time_zone", T.StringType()), T.StructField("min_bid", T.DoubleType()),
+        T.StructField("max_bid", T.DoubleType()), T.StructField("countries", T.ArrayType(T.StringType())),
+        T.StructField("data_sharing", DATA_SHARING)])
+    back = collection.read(spark, schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.collect()))
