@@ -24,7 +24,7 @@ from recruitflow.operators import metrics as M
 from recruitflow.operators.events import counted_events, with_grain
 from recruitflow.operators.joins import bounded_broadcast
 from recruitflow.plans.scans import read_mark
-from recruitflow.schemas import COUNTED_ACTIONS, FACT_COLUMNS, GRAIN
+from recruitflow.schemas import COUNTED_ACTIONS, EVENT_DATE, FACT_COLUMNS, GRAIN
 from recruitflow.session import ensure_checkpoint_dir
 from recruitflow.sources.fact_table import FactTable
 from recruitflow.sources.tables import TableSet
@@ -39,10 +39,22 @@ class CyclePlan:
     rows: DataFrame | None
 
 
+def since_mark(tracking: DataFrame, mark: dt.datetime) -> DataFrame:
+    """Events timed after the mark's second.
+
+    On an event table partitioned by event date, the implied date bound lets
+    Spark skip older partitions without listing their files.
+    """
+    batch = tracking.where(after_mark_second("ts", mark))
+    if EVENT_DATE in tracking.columns:
+        batch = batch.where(F.col(EVENT_DATE) >= F.lit(mark.date()))
+    return batch
+
+
 def plan_cycle(tracking: DataFrame, job: DataFrame, mark: dt.datetime,
                label: str = FT.DEFAULT_SOURCE_LABEL) -> CyclePlan:
     """Plans the cycle after `mark`: one pass finds the stamp and whether anything counts."""
-    batch = tracking.where(after_mark_second("ts", mark))
+    batch = since_mark(tracking, mark)
     stats = batch.agg(
         F.unix_micros(F.max("ts")).alias("stamp"),
         F.count_if(F.col("custom_track").isin(list(COUNTED_ACTIONS))).alias("counted"),

@@ -60,6 +60,10 @@ TRACKING = T.StructType([
 
 TRACKING_COLUMNS = [f.name for f in TRACKING.fields]
 
+# Partition column of a stored event table: the UTC date of ts.
+EVENT_DATE = "event_date"
+TRACKING_WITH_DATE = T.StructType(list(TRACKING.fields) + [T.StructField(EVENT_DATE, T.DateType())])
+
 TOPIC = T.StructType([
     T.StructField("partition_id", T.IntegerType(), False),
     T.StructField("msg_offset", T.LongType(), False),
