@@ -76,6 +76,24 @@ def daily_fact_rollup(spark: SparkSession, base: str) -> DataFrame:
                       "conversion", "qualified_application", "disqualified_application", "hours_active")
 
 
+def load_history(spark: SparkSession, base: str) -> DataFrame:
+    """One row per load held in the warehouse fact, to audit refresh cycles.
+
+    Per load stamp and label: stored rows, distinct rows (a retried append
+    repeats rows exactly), the span of event dates, and its clicks and spend.
+    """
+    fact = TableSet(spark, base).fact_partials()
+    per_row = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return per_row.groupBy("lastest_update_time", "sources").agg(
+        F.sum("copies").alias("stored_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.min("dates").alias("first_date"),
+        F.max("dates").alias("last_date"),
+        F.coalesce(F.sum("clicks"), F.lit(0).cast("long")).alias("clicks"),
+        F.coalesce(F.sum("spend_hour"), F.lit(0).cast("long")).alias("spend"),
+    )
+
+
 # DuckDB SQL stating what the rollups return, over views named after the tables.
 # Dates and hours come from epoch seconds so they are UTC whatever the zone setting;
 # half-up rounding of spend / clicks is done on integers.
@@ -196,3 +214,11 @@ SELECT job_id, dates, clicks, spend_hour,
        conversion, qualified_application, disqualified_application, hours_active
 FROM g
 """
+
+LOAD_HISTORY_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM fact_partials GROUP BY ALL)
+SELECT lastest_update_time, sources, CAST(sum(copies) AS BIGINT) AS stored_rows, count(*) AS distinct_rows,
+       min(dates) AS first_date, max(dates) AS last_date,
+       CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks, CAST(coalesce(sum(spend_hour), 0) AS BIGINT) AS spend
+FROM r GROUP BY lastest_update_time, sources
+"""
