@@ -29,6 +29,7 @@ from recruitflow.operators.partitioning import spread
 from recruitflow.operators.events import with_grain
 from recruitflow.operators.metrics import funnel_from_grain
 from recruitflow.schemas import COUNTED_ACTIONS, FACT_COLUMNS, GRAIN
+from recruitflow.session import ensure_checkpoint_dir
 from recruitflow.sources.tables import TableSet
 
 # The initial mark in Unix microseconds.
@@ -70,7 +71,14 @@ def cycle_schedule(events: DataFrame) -> DataFrame:
 
 
 def replay_polling(events: DataFrame, job: DataFrame) -> DataFrame:
-    """All fact rows the hourly polling refresh appends, in one pass over the events."""
+    """All fact rows the hourly polling refresh appends, in one pass over the events.
+
+    The events are read twice (per-hour summary, then the rows), so they are
+    checkpointed once to the session's checkpoint folder instead of being
+    decoded and deduplicated twice.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    events = events.where(F.col("ts").isNotNull()).checkpoint(eager=True)
     schedule = bounded_broadcast(cycle_schedule(events), 1_000_000)
     arrived = events.where(F.col("ts").isNotNull()).withColumn(
         "arrival", utc_hour_start("broker_time") + F.expr("INTERVAL 1 HOUR"))
