@@ -29,10 +29,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
+def recommended_conf(shuffle_partitions: int, partition_bytes: str = "256m") -> dict[str, str]:
     """Settings the jobs are written for: adaptive execution, skew splitting, UTC session,
-    and RocksDB for streaming deduplication state that outgrows memory."""
+    and RocksDB for streaming deduplication state that outgrows memory.
+
+    `shuffle_partitions` is the starting shuffle width (adaptive execution
+    coalesces it); size it to the largest shuffle divided by about 256 MB.
+    `partition_bytes` sets both the scan split size and the adaptive target.
+    """
     return {
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
