@@ -10,7 +10,7 @@ from recruitflow.plans import replay as RP
 from recruitflow.sources.fact_table import FactTable
 from tests import fixtures as FX
 from tests.compare import assert_matches_sql
-from tests.wire_reference import check, parse_ts
+from tests.wire_rules import check, parse_ts
 
 CYCLE1 = {
     (7, 10, 1, 4, 0): (70, None, None, 1, 3, 0.67, 2),
