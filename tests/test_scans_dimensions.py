@@ -82,3 +82,13 @@ def test_documents_round_trip_through_the_collection(spark, sf_dir, scratch_dir)
         T.StructField("data_sharing", DATA_SHARING)])
     back = collection.read(spark, schema)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.collect()))
+
+
+def test_typed_dimension_saved_and_read_back(spark, sf_dir, scratch_dir):
+    from recruitflow.schemas import typed_dimension
+    typed = dimensions.load_campaign_dimension(spark, sf_dir)
+    assert [(f.name, f.dataType) for f in typed.schema.fields] == \
+        [(f.name, f.dataType) for f in typed_dimension("campaign").fields]
+    dimensions.save_table(typed, f"{scratch_dir}/campaign")
+    back = spark.read.schema(typed_dimension("campaign")).parquet(f"{scratch_dir}/campaign")
+    assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
