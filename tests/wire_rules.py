@@ -20,8 +20,8 @@ def parse_ts(text):
         return None
 
 
-def is_int(x):
-    return x is None or (isinstance(x, int) and not isinstance(x, bool))
+def is_int(x, bits=64):
+    return x is None or (isinstance(x, int) and not isinstance(x, bool) and -2 ** (bits - 1) <= x < 2 ** (bits - 1))
 
 
 def check(value: bytes | None):
@@ -38,7 +38,8 @@ def check(value: bytes | None):
         return "missing_key", obj
     if obj["create_time"] is None:
         return "null_create_time", obj
-    if not isinstance(obj["create_time"], str) or not all(is_int(obj[k]) for k in INT_KEYS):
+    if not isinstance(obj["create_time"], str) or not is_int(obj["bid"], 32) \
+            or not all(is_int(obj[k]) for k in INT_KEYS):
         return "bad_type", obj
     for k in ("custom_track", "ts"):
         if obj[k] is not None and not isinstance(obj[k], str):
