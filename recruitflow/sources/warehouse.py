@@ -22,24 +22,34 @@ class JdbcWarehouse:
     fetch_size: int = 10000
     batch_size: int = 10000
 
-    def _reader(self, spark: SparkSession):
-        return (spark.read.format("jdbc").option("url", self.url)
-                .option("fetchsize", self.fetch_size).options(**self.properties))
+    def table_options(self, table: str, partition_column: str | None = None,
+                      lower_bound: int | None = None, upper_bound: int | None = None,
+                      num_partitions: int | None = None) -> dict[str, str]:
+        """Reader options for a whole table, split into ranges of `partition_column` when given."""
+        options = {"url": self.url, "fetchsize": str(self.fetch_size), "dbtable": table, **self.properties}
+        if partition_column is not None:
+            options.update({"partitionColumn": partition_column, "lowerBound": str(lower_bound),
+                            "upperBound": str(upper_bound), "numPartitions": str(num_partitions)})
+        return options
+
+    def query_options(self, sql: str) -> dict[str, str]:
+        """Reader options that run `sql` inside the database."""
+        return {"url": self.url, "fetchsize": str(self.fetch_size), "query": sql, **self.properties}
 
     def read_table(self, spark: SparkSession, table: str, partition_column: str | None = None,
                    lower_bound: int | None = None, upper_bound: int | None = None,
                    num_partitions: int | None = None) -> DataFrame:
         """Reads a whole table, in parallel ranges of `partition_column` when given."""
-        reader = self._reader(spark).option("dbtable", table)
-        if partition_column is not None:
-            reader = (reader.option("partitionColumn", partition_column)
-                      .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                      .option("numPartitions", num_partitions))
-        return reader.load()
+        options = self.table_options(table, partition_column, lower_bound, upper_bound, num_partitions)
+        return spark.read.format("jdbc").options(**options).load()
 
     def read_query(self, spark: SparkSession, sql: str) -> DataFrame:
         """Runs `sql` inside the database and reads its result."""
-        return self._reader(spark).option("query", sql).load()
+        return spark.read.format("jdbc").options(**self.query_options(sql)).load()
+
+    def read_fact_mark(self, spark: SparkSession, table: str = "events") -> DataFrame:
+        """The fact's latest load stamp, computed by the database; one row crosses the wire."""
+        return self.read_query(spark, fact_mark_query(table))
 
     def append(self, df: DataFrame, table: str) -> None:
         """Appends rows to a table (each partition commits on its own)."""
