@@ -30,6 +30,12 @@ from recruitflow.schemas import FACT, FACT_COLUMNS
 PARTITION_COLUMN = "dates"
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rows grouped for writing by date: adaptive execution splits a heavy date into
+    advisory-size files and merges small ones, instead of every task writing every date."""
+    return rows.select(*FACT_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+
+
 class FactTable:
     """An append-only hourly fact under `path`."""
 
@@ -96,7 +102,7 @@ class FactTable:
         """
         if planned_mark is not None and self.mark() != planned_mark:
             return False
-        (rows.select(*FACT_COLUMNS).write.mode("append")
+        (_by_date(rows).write.mode("append")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
         if stamp is not None:
             self.record_mark(stamp)
@@ -104,6 +110,6 @@ class FactTable:
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replaces every date partition present in `rows` in one job commit."""
-        (rows.select(*FACT_COLUMNS).write.mode("overwrite")
+        (_by_date(rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
