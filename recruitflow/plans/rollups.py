@@ -12,15 +12,16 @@ from recruitflow.operators import metrics as M
 from recruitflow.sources.tables import TableSet
 
 
-def hourly_fact(spark: SparkSession, base: str) -> DataFrame:
+def hourly_fact(spark: SparkSession, base: str, dedup: bool = True) -> DataFrame:
     """Rolls up all tracking events into the hourly fact, with each job's current company.
 
     One row per (job, date, hour, publisher, campaign, group) with a click,
     conversion, qualified or unqualified event; every row carries the latest
-    event time of the table as its load stamp.
+    event time of the table as its load stamp. Pass `dedup=False` when the event
+    table already holds one row per create_time, to skip the dedup shuffle.
     """
     t = TableSet(spark, base)
-    return FT.build_hourly_fact(t.tracking(), t.job())
+    return FT.build_hourly_fact(t.tracking(), t.job(), dedup=dedup)
 
 
 def hourly_funnel_metrics(spark: SparkSession, base: str) -> DataFrame:
