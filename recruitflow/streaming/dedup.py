@@ -1,0 +1,34 @@
+"""Streaming deduplication that survives a hot group of copies.
+
+Spark's streaming deduplication has no map-side step: every copy of a key is
+shuffled to the one task that owns the key. When one event is repeated so
+often that its copies are a large share of a micro-batch, that task receives
+them all. Deduplicating first on (key, salt), with a salt that differs between
+copies, spreads such a group over many tasks; the second deduplication on the
+key alone then receives at most one row per salt value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Number of salt values: the most rows of one key the final deduplication can receive per batch.
+DEFAULT_SALTS = 32
+
+
+def salted_dedup(df: DataFrame, key: str, salt_source: list[Column], salts: int = DEFAULT_SALTS,
+                 watermark: tuple[str, str] | None = None) -> DataFrame:
+    """One row per `key` across all micro-batches, in two steps.
+
+    `salt_source` must be deterministic (the same row gets the same salt when a
+    batch is replayed), e.g. the message's topic position. `watermark`
+    (column, delay) bounds both steps' state by that column.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_source), F.lit(salts)))
+    if watermark is None:
+        return salted.dropDuplicates([key, "_salt"]).dropDuplicates([key]).drop("_salt")
+    column, delay = watermark
+    salted = salted.withWatermark(column, delay)
+    first = salted.dropDuplicatesWithinWatermark([key, "_salt"])
+    return first.dropDuplicatesWithinWatermark([key]).drop("_salt")
