@@ -31,8 +31,8 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
-def session(shuffle_partitions: int) -> SparkSession:
-    builder = SparkSession.builder.appName("recruitflow")
+def session(shuffle_partitions: int, ui: bool = False) -> SparkSession:
+    builder = SparkSession.builder.appName("recruitflow").config("spark.ui.enabled", str(ui).lower())
     for k, v in recommended_conf(shuffle_partitions).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -43,6 +43,7 @@ def session(shuffle_partitions: int) -> SparkSession:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="recruitflow")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job")
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--dedup-delay")
     ingest.add_argument("--continuous", action="store_true", help="keep running with a 5 second trigger")
     args = parser.parse_args(argv)
-    spark = session(args.shuffle_partitions)
+    spark = session(args.shuffle_partitions, args.ui)
 
     if args.command == "run":
         find_job(args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
