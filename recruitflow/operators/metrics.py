@@ -105,6 +105,16 @@ def exact_once(fact: DataFrame) -> DataFrame:
     return fact.dropDuplicates()
 
 
+def merged_totals(fact: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
+    """Exact repeats dropped and partials merged per grain, with one shuffle.
+
+    Repeats share their grain, so hashing the rows once by the grain serves both
+    the repeat removal and the merge. A grain holds at most one partial per load,
+    so no task receives more than that.
+    """
+    return merge_partials(fact.repartition(*keys).dropDuplicates(), keys)
+
+
 def merge_partials(fact: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
     """Merges appended partial rows into one total row per grain.
 

@@ -89,7 +89,7 @@ def run_until_idle(tracking: DataFrame, job: DataFrame, fact: FactTable, max_cyc
 
 def compacted(fact: DataFrame) -> DataFrame:
     """The fact's merged totals: one row per grain, mark unchanged, re-summing is a no-op."""
-    return M.merge_partials(M.exact_once(fact))
+    return M.merged_totals(fact)
 
 
 def compact(fact: FactTable) -> None:

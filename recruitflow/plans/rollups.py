@@ -58,7 +58,7 @@ def events_of_type(spark: SparkSession, base: str, actions=("click", "conversion
 
 def fact_totals(spark: SparkSession, base: str) -> DataFrame:
     """Merges the warehouse fact's appended partials into one total row per grain."""
-    return M.merge_partials(M.exact_once(TableSet(spark, base).fact_partials()))
+    return M.merged_totals(TableSet(spark, base).fact_partials())
 
 
 def daily_fact_rollup(spark: SparkSession, base: str) -> DataFrame:
