@@ -179,7 +179,7 @@ def with_current_company(fact: DataFrame, job: DataFrame) -> DataFrame:
 def reconciliation(fact: DataFrame, tracking: DataFrame) -> DataFrame:
     """Grains where the stored fact's totals differ from a fresh count of events up to its mark."""
     mark = read_mark(fact)
-    stored = M.exact_once(fact).groupBy(*GRAIN).agg(
+    stored = fact.repartition(*GRAIN).dropDuplicates().groupBy(*GRAIN).agg(
         F.sum("clicks").alias("fact_clicks"), F.sum("spend_hour").alias("fact_spend"),
         F.sum("conversion").alias("fact_conversion"), F.sum("qualified_application").alias("fact_qualified"),
         F.sum("disqualified_application").alias("fact_disqualified"))
