@@ -95,6 +95,31 @@ def load_history(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def load_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Per load held in the warehouse fact: how far behind the load its hours were.
+
+    For each load stamp: distinct rows, the oldest and newest hour loaded, the
+    lag in seconds from the newest and the oldest hour's start to the stamp,
+    and the rows whose hour began more than a day before the stamp (late data
+    a polling cursor would only pick up by luck).
+    """
+    fact = TableSet(spark, base).fact_partials()
+    rows = fact.select(
+        "lastest_update_time",
+        F.timestamp_seconds(F.unix_date("dates").cast("long") * 86400 + F.col("hours") * 3600).alias("hour_start"),
+        *[c for c in fact.columns if c not in ("lastest_update_time",)],
+    ).dropDuplicates()
+    lag = F.unix_seconds("lastest_update_time") - F.unix_seconds("hour_start")
+    return rows.groupBy("lastest_update_time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("hour_start").alias("oldest_hour"),
+        F.max("hour_start").alias("newest_hour"),
+        F.min(lag).alias("min_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
+        F.count_if(lag > 86400).alias("day_late_rows"),
+    )
+
+
 # DuckDB SQL stating what the rollups return, over views named after the tables.
 # Dates and hours come from epoch seconds so they are UTC whatever the zone setting;
 # half-up rounding of spend / clicks is done on integers.
@@ -223,3 +248,15 @@ SELECT lastest_update_time, sources, CAST(sum(copies) AS BIGINT) AS stored_rows,
        CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks, CAST(coalesce(sum(spend_hour), 0) AS BIGINT) AS spend
 FROM r GROUP BY lastest_update_time, sources
 """
+
+LOAD_FRESHNESS_SQL = """
+WITH r AS (
+  SELECT DISTINCT *, to_timestamp(CAST(epoch(CAST(dates AS TIMESTAMP)) AS BIGINT) + hours * 3600) AS hour_start
+  FROM fact_partials
+), l AS (
+  SELECT *, CAST(floor(epoch(lastest_update_time)) AS BIGINT) - CAST(epoch(hour_start) AS BIGINT) AS lag FROM r
+)
+SELECT lastest_update_time, count(*) AS rows, min(hour_start) AS oldest_hour, max(hour_start) AS newest_hour,
+       min(lag) AS min_lag_seconds, max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag > 86400) AS day_late_rows
+FROM l GROUP BY lastest_update_time
+"""
