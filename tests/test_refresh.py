@@ -182,3 +182,16 @@ def test_recorded_mark_limits_the_read_and_stays_exact(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(dates" in hinted._jdf.queryExecution().executedPlan().toString()
     R.compact(fact)
     assert fact.mark() == full
+
+
+def test_replay_matches_simulation_on_odd_tables(spark):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    expected = simulate_polling(odd)
+    got = {}
+    for r in RP.replay_polling_refresh(spark, odd).collect():
+        grain = (r["job_id"], r["dates"], r["hours"], r["publisher_id"], r["campaign_id"], r["group_id"],
+                 utc(r["lastest_update_time"]))
+        got[grain] = {"click": r["clicks"] or 0, "spend": r["spend_hour"] or 0, "conversion": r["conversion"] or 0,
+                      "qualified": r["qualified_application"] or 0, "unqualified": r["disqualified_application"] or 0}
+    assert got == expected
