@@ -3,11 +3,13 @@
     spark-submit recruitflow/cli.py run hourly_fact --tables /data/tables --out /data/out/hourly_fact
     spark-submit recruitflow/cli.py refresh --tables /data/tables --fact /warehouse/events
     spark-submit recruitflow/cli.py ingest --tables /data/tables --out /data/ingest
+    spark-submit recruitflow/cli.py fact-stream --events /data/ingest/tracking --tables /data/tables --out /data/fact
 
 `run` executes any job in recruitflow.plans that takes (spark, tables) and
 writes its result as Parquet; `refresh` runs refresh cycles against a stored
 fact until one appends nothing; `ingest` streams the stored topic copy, or a
-Kafka topic when --kafka-servers is given, into an event table.
+Kafka topic when --kafka-servers is given, into an event table; `fact-stream`
+keeps hourly partials current from an event table folder.
 """
 
 from __future__ import annotations
@@ -59,6 +61,11 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--topic", default="Recruit")
     ingest.add_argument("--dedup-delay")
     ingest.add_argument("--continuous", action="store_true", help="keep running with a 5 second trigger")
+    fact = sub.add_parser("fact-stream", help="stream an event table into appended hourly partials")
+    fact.add_argument("--events", required=True, help="folder of the event table's Parquet files")
+    fact.add_argument("--tables", required=True, help="folder holding the job table")
+    fact.add_argument("--out", required=True)
+    fact.add_argument("--continuous", action="store_true", help="keep running with a 5 second trigger")
     args = parser.parse_args(argv)
     spark = session(args.shuffle_partitions, args.ui)
 
@@ -71,6 +78,15 @@ def main(argv: list[str] | None = None) -> None:
         t = TableSet(spark, args.tables)
         cycles = run_until_idle(t.tracking(), t.job(), FactTable(spark, args.fact))
         print(f"appending cycles: {cycles}")
+    elif args.command == "fact-stream":
+        from recruitflow import schemas as S
+        from recruitflow.sources.tables import TableSet
+        from recruitflow.streaming import fact_stream as FS
+        from recruitflow.streaming.sources import parquet_stream
+        trigger = {"processingTime": "5 seconds"} if args.continuous else None
+        job = TableSet(spark, args.tables).job
+        FS.start_fact_stream(parquet_stream(spark, args.events, S.TRACKING), job, f"{args.out}/fact",
+                             f"{args.out}/_checkpoints/fact", trigger=trigger).awaitTermination()
     else:
         from recruitflow.streaming import ingest as ING
         from recruitflow.streaming.sources import kafka_topic, topic_dump_stream

@@ -19,3 +19,13 @@ def test_refresh_runs_until_idle(spark, scratch_dir, capsys):
 
 def _tables(sf="0.01"):
     return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
+
+
+def test_ingest_then_fact_stream(spark, scratch_dir):
+    from recruitflow.streaming import fact_stream as FS
+    out = f"{scratch_dir}/ingest"
+    cli.main(["--shuffle-partitions", "8", "ingest", "--tables", _tables("0.001"), "--out", out])
+    cli.main(["--shuffle-partitions", "8", "fact-stream", "--events", f"{out}/tracking",
+              "--tables", _tables("0.001"), "--out", f"{scratch_dir}/fact"])
+    totals = FS.merged_totals(FS.read_partials(spark, f"{scratch_dir}/fact/fact"))
+    assert totals.count() > 0
