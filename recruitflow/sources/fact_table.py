@@ -9,7 +9,7 @@ dates) replace whole date partitions in one job commit with dynamic partition
 overwrite, so readers see the old or the new partition, never a mix.
 
 Finding the mark must not read every stamp of a large table. After each load
-commits, its stamp is recorded in a small `_marks` folder (Spark skips folders
+commits, its stamp is recorded as the one row of a small `_marks` folder (Spark skips folders
 starting with `_` when it lists the table). A recorded stamp never exceeds the
 true mark, and every row of a later load holds events timed after it, so the
 mark is the larger of the recorded stamp and the latest stamp in date
@@ -78,10 +78,15 @@ class FactTable:
         return max(found) if found else INITIAL_MARK
 
     def record_mark(self, stamp: dt.datetime) -> None:
-        """Records a committed load's stamp (one tiny file)."""
+        """Records a committed load's stamp as the single row of `_marks`.
+
+        The recorded stamp only narrows which partitions a mark read scans; when
+        it is missing (or caught mid-write) the mark falls back to a full scan, so
+        keeping one row instead of one file per load keeps the folder tiny.
+        """
         micros = int((stamp - from_micros(0)) / dt.timedelta(microseconds=1))
         self.spark.range(1).select(F.lit(micros).alias("stamp_micros")).coalesce(1) \
-            .write.mode("append").parquet(self.marks_path)
+            .write.mode("overwrite").parquet(self.marks_path)
 
     def rows_of_load(self, stamp: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
         """The rows of the load stamped `stamp` (stamps rise strictly from load to load).
