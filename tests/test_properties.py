@@ -77,3 +77,16 @@ def test_rollup_stays_in_the_jvm(spark, sf_dir):
 def test_empty_fact_mark_is_the_initial_mark(spark):
     empty = spark.createDataFrame([], S.FACT)
     assert scans.read_mark(empty) == INITIAL_MARK
+
+
+def test_rollup_shuffles_once_per_step(spark, sf_dir):
+    import re
+    from recruitflow.operators import metrics
+    from recruitflow.sources.tables import TableSet
+    tracking = TableSet(spark, sf_dir).tracking()
+
+    def exchanges(df):
+        return len(re.findall(r"Exchange hashpartitioning", df._jdf.queryExecution().executedPlan().toString()))
+
+    assert exchanges(metrics.hourly_funnel_metrics(tracking, dedup=False)) == 1
+    assert exchanges(metrics.hourly_funnel_metrics(tracking)) == 2
