@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recruitflow.functions.numbers import ratio_half_up
-from recruitflow.functions.timeparts import parse_export_datetime, utc_date, utc_hour_start
+from recruitflow.functions.timeparts import parse_export_datetime, utc_date, utc_hour, utc_hour_start
 from recruitflow.operators.events import counted_events, one_per_event, timed
 from recruitflow.operators.joins import bounded_broadcast
 from recruitflow.schemas import COUNTED_ACTIONS, KNOWN_ACTIONS
@@ -239,6 +239,16 @@ def approx_click_bid_quantiles(spark: SparkSession, base: str, accuracy: int = 1
                       F.col("q")[1].cast("int").alias("p95"))
 
 
+def publisher_hourly_ctr(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks, conversions and conversions per click per publisher and UTC hour, for pacing."""
+    ev = counted_events(TableSet(spark, base).tracking(), actions=["click", "conversion"])
+    agg = (ev.groupBy(F.coalesce(F.col("publisher_id"), F.lit(0).cast("long")).alias("publisher_id"),
+                      utc_date("ts").alias("dates"), utc_hour("ts").alias("hours"))
+           .agg(_count("click").alias("clicks"), _count("conversion").alias("conversions")))
+    return agg.select("publisher_id", "dates", "hours", "clicks", "conversions",
+                      F.when(F.col("clicks") != 0, F.col("conversions") / F.col("clicks")).alias("conversion_rate"))
+
+
 # DuckDB SQL stating what the exact reports return, over views named after the tables.
 _UTC_DATE = "CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER) AS DATE)"
 _EVENTS_SQL = """
@@ -390,3 +400,16 @@ SELECT ev.job_id, count(*) AS events,
 FROM ({_EVENTS_SQL}) ev JOIN job j ON j.id = ev.job_id
 GROUP BY 1
 """
+
+PUBLISHER_HOURLY_CTR_SQL = f"""
+WITH h AS (
+  SELECT coalesce(publisher_id, 0) AS publisher_id, {_UTC_DATE} AS dates,
+         CAST(floor(epoch(ts) / 3600) % 24 AS INTEGER) AS hours,
+         count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+         count(*) FILTER (WHERE custom_track = 'conversion') AS conversions
+  FROM ({_EVENTS_SQL}) ev WHERE custom_track IN ('click', 'conversion') GROUP BY 1, 2, 3
+)
+SELECT publisher_id, dates, hours, clicks, conversions,
+       CASE WHEN clicks <> 0 THEN conversions / clicks END AS conversion_rate
+FROM h
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("events_outside_campaign_dates", reports.events_outside_campaign_dates,
      reports.EVENTS_OUTSIDE_CAMPAIGN_DATES_SQL),
     ("event_campaign_mismatch", reports.event_campaign_mismatch, reports.EVENT_CAMPAIGN_MISMATCH_SQL),
+    ("publisher_hourly_ctr", reports.publisher_hourly_ctr, reports.PUBLISHER_HOURLY_CTR_SQL),
 ]
 
 
