@@ -30,7 +30,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space inside or at the end of a run of white space, where a text can't be cut at its spaces.
 LOOSE_SPACE = re.compile(r"\s (?=\s|\Z)")
 #: Encoded words and checked neighbours that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Texts that are encoded or decoded at a time, to bound memory.
+SLICE = 500
 
 
 class Remembered(dict):
@@ -150,7 +152,7 @@ def encode(text: Column, ranks_path: str) -> Column:
 
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = load(ranks_path)
-        for texts in batches:
+        for texts in _slices(batches):
             packed = [pairs.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "i4")))
@@ -164,12 +166,16 @@ def decode(ids: Column, ranks_path: str) -> Column:
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = load(ranks_path)
-        for lists in batches:
+        for lists in _slices(batches):
             yield pa.array([pairs.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else b"" for x in lists], pa.binary())
 
     return F.arrow_udf(_typed(texts), "binary").asNondeterministic()(ids)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE))
+
+
 def _typed(function):
     """Spark tells iterator functions by type hints, which must be objects here, not text."""
     function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
