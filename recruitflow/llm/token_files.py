@@ -29,31 +29,42 @@ from recruitflow.llm.elias_fano import EliasFano
 
 FORMAT = b"TOKENS01"
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 MANIFEST = "path string, first_doc long, documents long, ids long"
 
 
 class WordTokenizer:
     """A tokenizer that drops white space, applied to each distinct word once.
 
-    Its vocabulary must treat words apart, as those with word ends do; then a
-    text's ids are those of its words in order.
+    It must ignore case, and keep words and the marks after them apart, as
+    vocabularies with word ends do; then a text's ids are those of its words in order.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.marks = dict(zip(",.", self._apply([",", "."])))
         self.words: dict[str, bytes] = {"": b""}
 
+    def _apply(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _core(self, word: str) -> tuple[str, bytes]:
+        """The word as the tokenizer sees it: in lower case, and apart from a comma or full stop after its letters."""
+        mark = b""
+        if word[-1] in self.marks and word[:-1].isalpha():
+            word, mark = word[:-1], self.marks[word[-1]]
+        return word.lower() if word.isascii() else word, mark
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > REMEMBERED:
             self.words = {"": b""}
-        new = list({w for words in split for w in words if w not in self.words})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            self.words.update(zip(part, (np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(part, add_special_tokens=False))))
+        cores = {w: self._core(w) for words in split for w in words if w not in self.words}
+        new = list({core for core, _ in cores.values()} - self.words.keys())
+        self.words.update(zip(new, self._apply(new)))
+        self.words.update((w, self.words[core] + mark) for w, (core, mark) in cores.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
