@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,28 +46,31 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.marks = dict(zip(",.", self._apply([",", "."])))
         self.words: dict[str, bytes] = {"": b""}
+        self.marks = {"": b"", **{m: self._apply([m])[0] for m in ",."}}
 
     def _apply(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        kind = self.dtype.char
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _core(self, word: str) -> tuple[str, bytes]:
-        """The word as the tokenizer sees it: in lower case, and apart from a comma or full stop after its letters."""
-        mark = b""
-        if word[-1] in self.marks and word[:-1].isalpha():
-            word, mark = word[:-1], self.marks[word[-1]]
-        return word.lower() if word.isascii() else word, mark
+    def _core(self, word: str) -> str:
+        """The word as the tokenizer sees it: in lower case, and without a comma or full stop after its letters."""
+        if word[-1] in ",." and word[:-1].lower().isalpha():
+            word = word[:-1]
+        return word.lower() if word.isascii() else word
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > REMEMBERED:
             self.words = {"": b""}
-        cores = {w: self._core(w) for words in split for w in words if w not in self.words}
-        new = list({core for core, _ in cores.values()} - self.words.keys())
-        self.words.update(zip(new, self._apply(new)))
-        self.words.update((w, self.words[core] + mark) for w, (core, mark) in cores.items())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        known = self.words
+        unknown = set(chain.from_iterable(split)).difference(known)
+        new = list({self._core(w) for w in unknown}.difference(known))
+        known.update(zip(new, self._apply(new)))
+        for word in unknown.difference(new):
+            core = self._core(word)
+            known[word] = known[core] + self.marks[word[len(core) :]]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
