@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recruitflow.functions.timeparts import parse_export_datetime
+from recruitflow.functions.wire import is_one_value
 from recruitflow.schemas import DIMENSION_DATETIME_COLUMNS
 
 DATA_SHARING = T.ArrayType(T.StructType([
@@ -32,10 +33,11 @@ def country_list(text) -> F.Column:
 
 def publisher_documents(publisher: DataFrame) -> DataFrame:
     """One nested document per publisher with countries and data-sharing settings parsed."""
+    is_array = is_one_value("data_sharing") & F.schema_of_variant(F.try_parse_json("data_sharing")).startswith("ARRAY<")
     return publisher.select(
         F.col("id").alias("publisher_id"), "publisher_name", "time_zone", "min_bid", "max_bid",
         country_list("countries").alias("countries"),
-        F.from_json(F.col("data_sharing"), DATA_SHARING).alias("data_sharing"),
+        F.when(is_array, F.from_json(F.col("data_sharing"), DATA_SHARING)).alias("data_sharing"),
     )
 
 

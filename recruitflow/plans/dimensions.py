@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recruitflow import schemas as S
 from recruitflow.operators import dimensions as D
-from recruitflow.sources.tables import TableSet
+from recruitflow.session import work_dir
+from recruitflow.sources.documents import DocumentCollection
+from recruitflow.sources.tables import TableSet, store
 
 
 def load_dimension(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A dimension export with its date-time text parsed into UTC timestamps."""
-    return D.type_dimension(TableSet(spark, base).dimension(name), name)
+    """Writes a dimension export, its date-time text parsed into UTC timestamps, as a warehouse table; returns that table."""
+    typed = D.type_dimension(TableSet(spark, base).dimension(name), name)
+    return store(typed, work_dir(spark, f"{name}-dimension"))
 
 
 def read_dimension_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -50,8 +53,11 @@ def load_job_group_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publisher_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Each publisher as a nested document with parsed countries and data-sharing settings."""
-    return D.publisher_documents(TableSet(spark, base).publisher())
+    """Appends each publisher, with parsed countries and data-sharing settings, to a document collection; returns what it holds."""
+    documents = D.publisher_documents(TableSet(spark, base).publisher())
+    collection = DocumentCollection(work_dir(spark, "publisher-documents"))
+    collection.append(documents)
+    return collection.read(spark, documents.schema)
 
 
 def publisher_countries(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,8 @@ from recruitflow.functions.numbers import ratio_half_up
 from recruitflow.operators import events as E
 from recruitflow.operators import fact as FT
 from recruitflow.operators import metrics as M
+from recruitflow.session import work_dir
+from recruitflow.sources.fact_table import FactTable
 from recruitflow.sources.tables import TableSet
 
 
@@ -24,6 +26,13 @@ def hourly_fact(spark: SparkSession, base: str, dedup: bool = True) -> DataFrame
     return FT.build_hourly_fact(t.tracking(), t.job(), dedup=dedup)
 
 
+def load_hourly_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Appends the hourly fact of all events to a new warehouse table; returns the stored rows."""
+    fact = FactTable(spark, f"{work_dir(spark, 'hourly-fact')}/fact")
+    fact.append(hourly_fact(spark, base))
+    return fact.read()
+
+
 def hourly_funnel_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The six hourly metrics per grain, without company, label or stamp."""
     return M.hourly_funnel_metrics(TableSet(spark, base).tracking())

@@ -17,7 +17,8 @@ from recruitflow.functions.timeparts import (
 )
 from recruitflow.operators.events import one_per_key
 from recruitflow.operators.fact import job_dimension as project_job_dimension
-from recruitflow.sources.tables import TableSet
+from recruitflow.session import work_dir
+from recruitflow.sources.tables import TableSet, store
 
 # Example cursor used by the scan and stamp queries: half a second past noon on 2024-03-21 UTC.
 EXAMPLE_MARK = dt.datetime(2024, 3, 21, 12, 0, 0, 500000, tzinfo=dt.timezone.utc)
@@ -50,8 +51,11 @@ def distinct_publishers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_tracking(spark: SparkSession, base: str) -> DataFrame:
-    """The event table with one row per create_time (copies share every column)."""
-    return one_per_key(TableSet(spark, base).tracking())
+    """Rewrites the event table with one row per create_time (copies share every column); returns the new table.
+
+    The old table stays whole until its readers are pointed to the new one.
+    """
+    return store(one_per_key(TableSet(spark, base).tracking()), work_dir(spark, "tracking"))
 
 
 def incremental(tracking: DataFrame, mark: dt.datetime) -> DataFrame:

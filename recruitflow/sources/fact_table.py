@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recruitflow.functions.timeparts import INITIAL_MARK, from_micros, mark_literal
 from recruitflow.schemas import FACT, FACT_COLUMNS
+from recruitflow.sources.tables import read_if_present
 
 PARTITION_COLUMN = "dates"
 
@@ -45,11 +46,7 @@ class FactTable:
 
     def read(self) -> DataFrame:
         """All stored partial rows, in warehouse column order."""
-        try:
-            df = self.spark.read.schema(FACT).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], FACT)
-        return df.select(*FACT_COLUMNS)
+        return read_if_present(self.spark, self.path, FACT).select(*FACT_COLUMNS)
 
     @property
     def marks_path(self) -> str:
@@ -57,10 +54,7 @@ class FactTable:
 
     def recorded_mark(self) -> dt.datetime | None:
         """The latest stamp recorded by a committed load, if any."""
-        try:
-            marks = self.spark.read.schema("stamp_micros bigint").parquet(self.marks_path)
-        except AnalysisException:
-            return None
+        marks = read_if_present(self.spark, self.marks_path, T.StructType([T.StructField("stamp_micros", T.LongType())]))
         return from_micros(marks.agg(F.max("stamp_micros").alias("m")).first()["m"])
 
     def mark(self) -> dt.datetime:
