@@ -74,17 +74,17 @@ def run_cycle(tracking: DataFrame, job: DataFrame, fact: FactTable,
     Returns the plan; `stamp` is None when the cycle appended nothing.
     """
     plan = plan_cycle(tracking, job, fact.mark(), label)
-    if plan.rows is None or not fact.append(plan.rows, planned_mark=plan.mark, stamp=plan.stamp):
+    if plan.rows is None or not fact.append(plan.rows, planned_mark=plan.mark):
         return CyclePlan(plan.mark, None, None)
     return CyclePlan(plan.mark, plan.stamp, fact.rows_of_load(plan.stamp, after=plan.mark))
 
 
-def run_until_idle(tracking: DataFrame, job: DataFrame, fact: FactTable, max_cycles: int = 1000) -> int:
+def run_until_idle(tracking: DataFrame, job: DataFrame, fact: FactTable) -> int:
     """Runs cycles until one appends nothing; returns the number of appending cycles."""
-    for n in range(max_cycles):
-        if run_cycle(tracking, job, fact).stamp is None:
-            return n
-    raise RuntimeError("refresh did not reach an idle cycle")
+    cycles = 0
+    while run_cycle(tracking, job, fact).stamp is not None:
+        cycles += 1
+    return cycles
 
 
 def compacted(fact: DataFrame) -> DataFrame:
@@ -93,9 +93,8 @@ def compacted(fact: DataFrame) -> DataFrame:
 
 
 def compact(fact: FactTable) -> None:
-    """Replaces the stored fact with its merged totals, date partition by date partition in one commit."""
-    ensure_checkpoint_dir(fact.spark)
-    fact.replace_dates(compacted(fact.read()).checkpoint(eager=True))
+    """Replaces the stored fact with its merged totals in one step."""
+    fact.replace_dates(compacted(fact.read()))
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -127,7 +126,7 @@ def merge_cycle(tracking: DataFrame, job: DataFrame, totals: FactTable) -> Cycle
 
     Merged rows carry the load label; dates still holding rows with another
     label are rewritten too, so after the first merge only touched dates are.
-    All rewritten dates are replaced in one job commit; rerunning finds the mark
+    All rewritten dates are replaced in one step; rerunning finds the mark
     already advanced and changes nothing.
     """
     plan = plan_cycle(tracking, job, totals.mark())
@@ -139,9 +138,7 @@ def merge_cycle(tracking: DataFrame, job: DataFrame, totals: FactTable) -> Cycle
     relabel = stored_all.where(F.col("sources") != FT.DEFAULT_SOURCE_LABEL).select("dates")
     dates = bounded_broadcast(cycle_rows.select("dates").union(relabel).distinct(), 100_000)
     stored = stored_all.join(dates, "dates", "left_semi")
-    merged = merge_into_totals(stored, cycle_rows).checkpoint(eager=True)
-    totals.replace_dates(merged)
-    totals.record_mark(plan.stamp)
+    totals.replace_dates(merge_into_totals(stored, cycle_rows))
     return plan
 
 
@@ -161,12 +158,11 @@ def rebuilt_dates(fact: DataFrame, tracking: DataFrame, job: DataFrame,
 
 
 def rebuild_dates(fact: FactTable, tracking: DataFrame, job: DataFrame, first: dt.date, last: dt.date) -> None:
-    """Recomputes a date range and replaces those dates' partitions in one commit."""
-    ensure_checkpoint_dir(fact.spark)
+    """Recomputes a date range and replaces it in one step; dates without events end up empty."""
     stored = fact.read()
     new = rebuilt_dates(stored, tracking, job, first, last, mark=fact.mark()).where(
         (F.col("dates") >= F.lit(first)) & (F.col("dates") <= F.lit(last)))
-    fact.replace_dates(new.checkpoint(eager=True))
+    fact.replace_dates(new, first, last)
 
 
 def with_current_company(fact: DataFrame, job: DataFrame) -> DataFrame:

@@ -1,86 +1,103 @@
-"""The warehouse hourly fact stored as Parquet, partitioned by event date.
-
-The fact is append-only: each load adds partial rows and stamps them with its
-batch stamp, and the table's high-water mark is its latest stamp. Appends are
-one Spark job each, so a failed write leaves nothing visible. An append names
-the mark it was planned from and is skipped when the table has moved on, so a
-repeated write of the same cycle adds nothing. Rewrites (compaction, rebuilding
-dates) replace whole date partitions in one job commit with dynamic partition
-overwrite, so readers see the old or the new partition, never a mix.
-
-Finding the mark must not read every stamp of a large table. After each load
-commits, its stamp is recorded as the one row of a small `_marks` folder (Spark skips folders
-starting with `_` when it lists the table). A recorded stamp never exceeds the
-true mark, and every row of a later load holds events timed after it, so the
-mark is the larger of the recorded stamp and the latest stamp in date
-partitions on or after its date: only the newest partitions are read.
+"""The warehouse hourly fact stored as Parquet, with all-or-nothing writes.
+
+Every write, be it an appended load or a rewrite of some dates, goes to a folder
+of its own: `load=<id>/dates=<date>/`. It counts once the next numbered snapshot
+exists under `_snapshots`: a small file that names the live date folders and
+the high-water mark. The file appears in one atomic rename that fails when another
+writer took the number first. Readers use the latest snapshot only, so they see a write
+whole or not at all, and a write that stopped halfway leaves the old contents.
+
+Folders that no snapshot names any more stay until the table's owner clears them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recruitflow.functions.timeparts import INITIAL_MARK, from_micros, mark_literal
 from recruitflow.schemas import FACT, FACT_COLUMNS
-from recruitflow.sources.tables import read_if_present
 
 PARTITION_COLUMN = "dates"
 
 
-def _by_date(rows: DataFrame) -> DataFrame:
-    """Rows grouped for writing by date: adaptive execution splits a heavy date into
-    advisory-size files and merges small ones, instead of every task writing every date."""
-    return rows.select(*FACT_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+class Snapshot(NamedTuple):
+    """What the table holds: the live folders (relative paths) and the latest load stamp in microseconds."""
+
+    version: int = 0
+    folders: tuple[str, ...] = ()
+    mark: int | None = None
+
+
+class ChangedMeanwhile(RuntimeError):
+    """Another writer published first."""
 
 
 class FactTable:
-    """An append-only hourly fact under `path`."""
+    """An hourly fact under `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+
+    def _names(self, folder: str) -> list[str]:
+        """The entries of a folder; none while it does not exist."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in store.listStatus(path)] if store.exists(path) else []
+
+    def snapshot(self) -> Snapshot:
+        """The latest published contents."""
+        versions = [int(n) for n in self._names("_snapshots") if n.isdigit()]
+        if not versions:
+            return Snapshot()
+        text = self.spark.read.text(f"{self.path}/_snapshots/{max(versions):012d}", wholetext=True).first()[0]
+        about = json.loads(text)
+        return Snapshot(max(versions), tuple(about["folders"]), about["mark"])
+
+    def _publish(self, new: Snapshot) -> None:
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        folder = f"{self.path}/_snapshots"
+        draft, final = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}") for name in (f".{uuid.uuid4().hex}", f"{new.version:012d}"))
+        out = draft.getFileSystem(conf).create(draft)
+        out.write(bytearray(json.dumps({"folders": new.folders, "mark": new.mark}).encode()))
+        out.close()
+        never_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.getFileSystem(conf).makeQualified(draft).toUri(), conf).rename(draft, final, never_overwrite)
+        except Py4JJavaError as e:
+            if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+                raise ChangedMeanwhile(self.path) from e
+            raise
+
+    def _write(self, rows: DataFrame) -> tuple[tuple[str, ...], int | None]:
+        """Writes rows to a new folder, unseen by readers; returns its date folders and latest stamp."""
+        load = f"load={uuid.uuid4().hex}"
+        # Adaptive execution splits a heavy date into files of the advisory size and merges small ones.
+        (rows.select(*FACT_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+         .write.partitionBy(PARTITION_COLUMN).parquet(f"{self.path}/{load}"))
+        folders = tuple(f"{load}/{name}" for name in self._names(load) if name.startswith(f"{PARTITION_COLUMN}="))
+        return folders, self._read(folders).agg(F.unix_micros(F.max("lastest_update_time"))).first()[0]
+
+    def _read(self, folders: tuple[str, ...]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], FACT).select(*FACT_COLUMNS)
+        reader = self.spark.read.schema(FACT).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(*FACT_COLUMNS)
 
     def read(self) -> DataFrame:
         """All stored partial rows, in warehouse column order."""
-        return read_if_present(self.spark, self.path, FACT).select(*FACT_COLUMNS)
-
-    @property
-    def marks_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_marks"
-
-    def recorded_mark(self) -> dt.datetime | None:
-        """The latest stamp recorded by a committed load, if any."""
-        marks = read_if_present(self.spark, self.marks_path, T.StructType([T.StructField("stamp_micros", T.LongType())]))
-        return from_micros(marks.agg(F.max("stamp_micros").alias("m")).first()["m"])
+        return self._read(self.snapshot().folders)
 
     def mark(self) -> dt.datetime:
-        """The latest load stamp, or the initial mark when nothing is loaded.
-
-        Only date partitions on or after the recorded mark's date are read, and
-        only the one-row aggregate reaches the driver.
-        """
-        hint = self.recorded_mark()
-        rows = self.read()
-        if hint is not None:
-            rows = rows.where(F.col(PARTITION_COLUMN) >= F.lit(hint.date()))
-        row = rows.agg(F.unix_micros(F.max("lastest_update_time")).alias("m")).first()
-        found = [m for m in (hint, from_micros(row["m"])) if m is not None]
-        return max(found) if found else INITIAL_MARK
-
-    def record_mark(self, stamp: dt.datetime) -> None:
-        """Records a committed load's stamp as the single row of `_marks`.
-
-        The recorded stamp only narrows which partitions a mark read scans; when
-        it is missing (or caught mid-write) the mark falls back to a full scan, so
-        keeping one row instead of one file per load keeps the folder tiny.
-        """
-        micros = int((stamp - from_micros(0)) / dt.timedelta(microseconds=1))
-        self.spark.range(1).select(F.lit(micros).alias("stamp_micros")).coalesce(1) \
-            .write.mode("overwrite").parquet(self.marks_path)
+        """The latest load stamp, or the initial mark when nothing is loaded."""
+        return from_micros(self.snapshot().mark) or INITIAL_MARK
 
     def rows_of_load(self, stamp: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
         """The rows of the load stamped `stamp` (stamps rise strictly from load to load).
@@ -93,22 +110,30 @@ class FactTable:
             rows = rows.where(F.col(PARTITION_COLUMN) >= F.lit(after.date()))
         return rows
 
-    def append(self, rows: DataFrame, planned_mark: dt.datetime | None = None,
-               stamp: dt.datetime | None = None) -> bool:
-        """Appends one load's rows; returns False when skipped because the mark moved on.
-
-        `stamp`, the load's stamp, is recorded once the rows are committed.
-        """
+    def append(self, rows: DataFrame, planned_mark: dt.datetime | None = None) -> bool:
+        """Appends one load's rows; returns False, adding nothing, when the mark moved on from `planned_mark`."""
         if planned_mark is not None and self.mark() != planned_mark:
             return False
-        (_by_date(rows).write.mode("append")
-         .partitionBy(PARTITION_COLUMN).parquet(self.path))
-        if stamp is not None:
-            self.record_mark(stamp)
-        return True
-
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replaces every date partition present in `rows` in one job commit."""
-        (_by_date(rows).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.path))
+        folders, stamp = self._write(rows)
+        while True:
+            now = self.snapshot()
+            if planned_mark is not None and (from_micros(now.mark) or INITIAL_MARK) != planned_mark:
+                return False
+            try:
+                self._publish(Snapshot(now.version + 1, now.folders + folders, max(filter(None, (now.mark, stamp)), default=None)))
+                return True
+            except ChangedMeanwhile:
+                continue  # look at what the other writer did
+
+    def replace_dates(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> None:
+        """Replaces the dates in `rows`, and all others from `first` to `last`, in one step.
+
+        Raises `ChangedMeanwhile`, leaving the table as it is, if another write was published since this one began.
+        """
+        before = self.snapshot()
+        folders, stamp = self._write(rows)
+        date = lambda folder: folder.rpartition("=")[2]
+        written = {date(f) for f in folders}
+        gone = lambda d: d in written or (first is not None and first.isoformat() <= d <= last.isoformat())
+        kept = tuple(f for f in before.folders if not gone(date(f)))
+        self._publish(Snapshot(before.version + 1, kept + folders, max(filter(None, (before.mark, stamp)), default=None)))

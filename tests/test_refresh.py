@@ -170,21 +170,6 @@ def test_from_micros_round_trip():
     assert from_micros(0) == dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def test_recorded_mark_limits_the_read_and_stays_exact(spark, scratch_dir):
-    fact = FactTable(spark, f"{scratch_dir}/fact")
-    assert fact.recorded_mark() is None
-    R.run_cycle(FX.tracking(spark, cycles=(1,)), FX.job(spark), fact)
-    R.run_cycle(FX.tracking(spark), FX.job(spark), fact)
-    assert fact.recorded_mark() == FX.at(11, 0)
-    import os
-    assert len([f for f in os.listdir(f"{scratch_dir}/fact/_marks") if f.endswith(".parquet")]) == 1
-    full = from_micros(fact.read().selectExpr("unix_micros(max(lastest_update_time)) AS m").first()["m"])
-    assert fact.mark() == full == FX.at(11, 0)
-    hinted = fact.read().where(f"dates >= DATE '{fact.recorded_mark().date()}'")
-    assert "PartitionFilters: [isnotnull(dates" in hinted._jdf.queryExecution().executedPlan().toString()
-    R.compact(fact)
-    assert fact.mark() == full
-
 
 def test_replay_matches_simulation_on_odd_tables(spark):
     import os
