@@ -225,7 +225,7 @@ def approx_distinct_visitors(spark: SparkSession, base: str, lg_config_k: int =
     rows = timed(TableSet(spark, base).tracking()).where(F.col("uid").isNotNull())
     agg = (rows.groupBy(F.coalesce(F.col("publisher_id"), F.lit(0).cast("long")).alias("publisher_id"),
                         utc_date("ts").alias("dates"))
-           .agg(F.hll_sketch_agg("uid", lg_config_k).alias("sketch")))
+           .agg(F.hll_sketch_agg(F.concat(F.lit("u"), "uid"), lg_config_k).alias("sketch")))
     return agg.select("publisher_id", "dates", F.hll_sketch_estimate("sketch").alias("visitors"))
 
 
