@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recruitflow.operators.events import timed
-from recruitflow.operators.joins import bounded_broadcast
 from recruitflow.operators.metrics import hourly_funnel_metrics
 from recruitflow.schemas import FACT_COLUMNS
 
@@ -22,11 +21,10 @@ def job_dimension(job: DataFrame) -> DataFrame:
 def with_company(metrics: DataFrame, job: DataFrame) -> DataFrame:
     """Adds each row's company from the job table (left join: unknown jobs keep a null company).
 
-    The event's own campaign and group are kept; the job's are not used. The
-    job lookup is broadcast only when its size is bounded.
+    The event's own campaign and group are kept; the job's are not used.
     """
     lookup = job.select(F.col("id").alias("job_id"), "company_id")
-    return metrics.join(bounded_broadcast(lookup), "job_id", "left")
+    return metrics.join(lookup, "job_id", "left")
 
 
 def batch_stamp(events: DataFrame) -> Column:

@@ -22,7 +22,6 @@ from recruitflow.functions.timeparts import (
 from recruitflow.operators import fact as FT
 from recruitflow.operators import metrics as M
 from recruitflow.operators.events import counted_events, with_grain
-from recruitflow.operators.joins import bounded_broadcast
 from recruitflow.plans.scans import read_mark
 from recruitflow.schemas import COUNTED_ACTIONS, EVENT_DATE, FACT_COLUMNS, GRAIN
 from recruitflow.session import ensure_checkpoint_dir
@@ -92,9 +91,18 @@ def compacted(fact: DataFrame) -> DataFrame:
     return M.merged_totals(fact)
 
 
+def of_dates(dates: list[dt.date | None]) -> Column:
+    """Whether a fact row's date is one of these, null included; Spark reads only those dates' folders."""
+    return F.col("dates").isin([d for d in dates if d is not None]) | (F.col("dates").isNull() & F.lit(None in dates))
+
+
 def compact(fact: FactTable) -> None:
-    """Replaces the stored fact with its merged totals in one step."""
-    fact.replace_dates(compacted(fact.read()))
+    """Replaces stored partials with their merged totals in one step; dates that hold one row per grain stay as they are."""
+    before = fact.snapshot()
+    stored = fact.read(before)
+    several = stored.groupBy(*GRAIN).count().where("count > 1").select("dates").distinct().collect()  # at most one row per day
+    if several:
+        fact.replace_dates(compacted(stored.where(of_dates([r.dates for r in several]))), made_from=before)
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -114,7 +122,7 @@ def merge_into_totals(totals: DataFrame, cycle_rows: DataFrame) -> DataFrame:
         *GRAIN,
         F.when(touched, F.col("c.company_id")).otherwise(F.col("s.company_id")).alias("company_id"),
         *[v.alias(k) for k, v in counts.items()],
-        F.lit(FT.DEFAULT_SOURCE_LABEL).alias("sources"),
+        F.when(touched, F.col("c.sources")).otherwise(F.col("s.sources")).alias("sources"),
         F.when(touched, F.col("c.lastest_update_time")).otherwise(F.col("s.lastest_update_time"))
         .alias("lastest_update_time"),
     )
@@ -122,23 +130,19 @@ def merge_into_totals(totals: DataFrame, cycle_rows: DataFrame) -> DataFrame:
 
 
 def merge_cycle(tracking: DataFrame, job: DataFrame, totals: FactTable) -> CyclePlan:
-    """Upserts one refresh cycle into a compacted fact, rewriting only the dates it touches.
+    """Upserts one refresh cycle into a compacted fact, reading and rewriting only the dates it touches.
 
-    Merged rows carry the load label; dates still holding rows with another
-    label are rewritten too, so after the first merge only touched dates are.
     All rewritten dates are replaced in one step; rerunning finds the mark
     already advanced and changes nothing.
     """
-    plan = plan_cycle(tracking, job, totals.mark())
+    before = totals.snapshot()
+    plan = plan_cycle(tracking, job, before.latest_stamp)
     if plan.rows is None:
         return plan
     ensure_checkpoint_dir(totals.spark)
     cycle_rows = plan.rows.checkpoint(eager=True)
-    stored_all = totals.read()
-    relabel = stored_all.where(F.col("sources") != FT.DEFAULT_SOURCE_LABEL).select("dates")
-    dates = bounded_broadcast(cycle_rows.select("dates").union(relabel).distinct(), 100_000)
-    stored = stored_all.join(dates, "dates", "left_semi")
-    totals.replace_dates(merge_into_totals(stored, cycle_rows))
+    touched = [r.dates for r in cycle_rows.select("dates").distinct().collect()]  # at most one row per day
+    totals.replace_dates(merge_into_totals(totals.read(before).where(of_dates(touched)), cycle_rows), made_from=before)
     return plan
 
 
@@ -159,15 +163,15 @@ def rebuilt_dates(fact: DataFrame, tracking: DataFrame, job: DataFrame,
 
 def rebuild_dates(fact: FactTable, tracking: DataFrame, job: DataFrame, first: dt.date, last: dt.date) -> None:
     """Recomputes a date range and replaces it in one step; dates without events end up empty."""
-    stored = fact.read()
-    new = rebuilt_dates(stored, tracking, job, first, last, mark=fact.mark()).where(
+    before = fact.snapshot()
+    new = rebuilt_dates(fact.read(before), tracking, job, first, last, mark=before.latest_stamp).where(
         (F.col("dates") >= F.lit(first)) & (F.col("dates") <= F.lit(last)))
-    fact.replace_dates(new, first, last)
+    fact.replace_dates(new, first, last, made_from=before)
 
 
 def with_current_company(fact: DataFrame, job: DataFrame) -> DataFrame:
     """Stored fact rows with company_id replaced by each job's current company."""
-    lookup = bounded_broadcast(job.select(F.col("id").alias("job_id"), F.col("company_id").alias("_company")))
+    lookup = job.select(F.col("id").alias("job_id"), F.col("company_id").alias("_company"))
     return fact.join(lookup, "job_id", "left").select(
         *[F.col("_company").alias(c) if c == "company_id" else F.col(c) for c in FACT_COLUMNS])
 

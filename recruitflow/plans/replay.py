@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from recruitflow.functions.timeparts import INITIAL_MARK, utc_hour_start
 from recruitflow.operators import fact as FT
 from recruitflow.operators import messages as MSG
-from recruitflow.operators.joins import bounded_broadcast
 from recruitflow.operators.partitioning import spread
 from recruitflow.operators.events import with_grain
 from recruitflow.operators.metrics import funnel_from_grain
@@ -79,7 +78,7 @@ def replay_polling(events: DataFrame, job: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(events.sparkSession)
     events = events.where(F.col("ts").isNotNull()).checkpoint(eager=True)
-    schedule = bounded_broadcast(cycle_schedule(events), 1_000_000)
+    schedule = cycle_schedule(events)
     arrived = events.where(F.col("ts").isNotNull()).withColumn(
         "arrival", utc_hour_start("broker_time") + F.expr("INTERVAL 1 HOUR"))
     loaded = (arrived.join(schedule, "arrival", "inner")

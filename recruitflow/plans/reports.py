@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from recruitflow.functions.numbers import ratio_half_up
 from recruitflow.functions.timeparts import parse_export_datetime, utc_date, utc_hour, utc_hour_start
 from recruitflow.operators.events import counted_events, one_per_event, timed
-from recruitflow.operators.joins import bounded_broadcast
 from recruitflow.schemas import COUNTED_ACTIONS, KNOWN_ACTIONS
 from recruitflow.sources.tables import TableSet
 
@@ -45,7 +44,7 @@ def daily_publisher_performance(spark: SparkSession, base: str) -> DataFrame:
     """Daily clicks, spend, average bid, conversions and applications per publisher, with its name."""
     t = TableSet(spark, base)
     daily = _daily_counts(counted_events(t.tracking()), "publisher_id")
-    names = bounded_broadcast(t.publisher().select(F.col("id").alias("publisher_id"), "publisher_name"))
+    names = t.publisher().select(F.col("id").alias("publisher_id"), "publisher_name")
     return daily.join(names, "publisher_id", "left").select(
         "publisher_id", "dates", "publisher_name", "clicks", "spend",
         ratio_half_up("spend", "clicks").alias("bid_set"), "conversions", "qualified", "disqualified")
@@ -68,7 +67,7 @@ def company_daily_spend(spark: SparkSession, base: str) -> DataFrame:
                .groupBy("job_id", utc_date("ts").alias("dates"))
                .agg(F.count(F.lit(1)).alias("clicks"),
                     F.sum(F.coalesce(F.col("bid"), F.lit(0)).cast("long")).alias("spend")))
-    lookup = bounded_broadcast(t.job().select(F.col("id").alias("job_id"), "company_id").where(F.col("job_id") != 0))
+    lookup = t.job().select(F.col("id").alias("job_id"), "company_id").where(F.col("job_id") != 0)
     with_company = per_job.join(lookup, "job_id", "left")
     return (with_company.groupBy("company_id", "dates")
             .agg(F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend")))
@@ -123,7 +122,7 @@ def orphan_job_events(spark: SparkSession, base: str) -> DataFrame:
                            .select("create_time", "job_id", "ts"))
     per_job = events.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    known = bounded_broadcast(t.job().select(F.col("id").alias("job_id")))
+    known = t.job().select(F.col("id").alias("job_id"))
     return per_job.join(known, "job_id", "left_anti")
 
 
@@ -178,7 +177,7 @@ def publisher_bid_bounds_check(spark: SparkSession, base: str) -> DataFrame:
     t = TableSet(spark, base)
     per_bid = (_clicks(t.tracking()).where(F.col("bid").isNotNull() & F.col("publisher_id").isNotNull())
                .groupBy("publisher_id", "bid").agg(F.count(F.lit(1)).alias("n")))
-    bounds = bounded_broadcast(t.publisher().select(F.col("id").alias("publisher_id"), "min_bid", "max_bid"))
+    bounds = t.publisher().select(F.col("id").alias("publisher_id"), "min_bid", "max_bid")
     joined = per_bid.join(bounds, "publisher_id", "inner")
     agg = joined.groupBy("publisher_id").agg(
         F.sum("n").alias("checked"),
@@ -192,10 +191,10 @@ def events_outside_campaign_dates(spark: SparkSession, base: str) -> DataFrame:
     """Per campaign, counted events recorded before its start or after its end date."""
     t = TableSet(spark, base)
     ev = counted_events(t.tracking()).select("campaign_id", "ts")
-    flights = bounded_broadcast(t.campaign().select(
+    flights = t.campaign().select(
         F.col("id").alias("campaign_id"),
         parse_export_datetime("start_date").alias("start_at"),
-        parse_export_datetime("end_date").alias("end_at")))
+        parse_export_datetime("end_date").alias("end_at"))
     joined = ev.join(flights, "campaign_id", "inner")
     outside = (F.col("ts") < F.col("start_at")) | (F.col("ts") > F.col("end_at"))
     return joined.groupBy("campaign_id").agg(
@@ -207,7 +206,7 @@ def event_campaign_mismatch(spark: SparkSession, base: str) -> DataFrame:
     t = TableSet(spark, base)
     per_pair = (counted_events(t.tracking()).where(F.col("job_id").isNotNull())
                 .groupBy("job_id", "campaign_id").agg(F.count(F.lit(1)).alias("n")))
-    jobs = bounded_broadcast(t.job().select(F.col("id").alias("job_id"), F.col("campaign_id").alias("job_campaign")))
+    jobs = t.job().select(F.col("id").alias("job_id"), F.col("campaign_id").alias("job_campaign"))
     joined = per_pair.join(jobs, "job_id", "inner")
     differs = F.coalesce(F.col("campaign_id") != F.col("job_campaign"), F.lit(False))
     return joined.groupBy("job_id").agg(

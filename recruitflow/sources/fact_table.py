@@ -34,6 +34,11 @@ class Snapshot(NamedTuple):
     folders: tuple[str, ...] = ()
     mark: int | None = None
 
+    @property
+    def latest_stamp(self) -> dt.datetime:
+        """The high-water mark, or the initial mark when nothing is loaded."""
+        return from_micros(self.mark) or INITIAL_MARK
+
 
 class ChangedMeanwhile(RuntimeError):
     """Another writer published first."""
@@ -91,13 +96,13 @@ class FactTable:
         reader = self.spark.read.schema(FACT).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(*FACT_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """All stored partial rows, in warehouse column order."""
-        return self._read(self.snapshot().folders)
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """All partial rows of a snapshot, by default the latest, in warehouse column order."""
+        return self._read((snapshot or self.snapshot()).folders)
 
     def mark(self) -> dt.datetime:
         """The latest load stamp, or the initial mark when nothing is loaded."""
-        return from_micros(self.snapshot().mark) or INITIAL_MARK
+        return self.snapshot().latest_stamp
 
     def rows_of_load(self, stamp: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
         """The rows of the load stamped `stamp` (stamps rise strictly from load to load).
@@ -117,7 +122,7 @@ class FactTable:
         folders, stamp = self._write(rows)
         while True:
             now = self.snapshot()
-            if planned_mark is not None and (from_micros(now.mark) or INITIAL_MARK) != planned_mark:
+            if planned_mark is not None and now.latest_stamp != planned_mark:
                 return False
             try:
                 self._publish(Snapshot(now.version + 1, now.folders + folders, max(filter(None, (now.mark, stamp)), default=None)))
@@ -125,12 +130,14 @@ class FactTable:
             except ChangedMeanwhile:
                 continue  # look at what the other writer did
 
-    def replace_dates(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> None:
+    def replace_dates(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
+                      made_from: Snapshot | None = None) -> None:
         """Replaces the dates in `rows`, and all others from `first` to `last`, in one step.
 
-        Raises `ChangedMeanwhile`, leaving the table as it is, if another write was published since this one began.
+        `made_from` is the snapshot that `rows` were computed from, if any. Raises `ChangedMeanwhile`, leaving
+        the table as it is, if another write was published since then.
         """
-        before = self.snapshot()
+        before = made_from or self.snapshot()
         folders, stamp = self._write(rows)
         date = lambda folder: folder.rpartition("=")[2]
         written = {date(f) for f in folders}

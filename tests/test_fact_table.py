@@ -47,12 +47,14 @@ def test_stopped_write_changes_nothing_and_a_retry_completes_it(spark, scratch_d
     job = FX.job(spark)
     fact = FactTable(spark, f"{scratch_dir}/fact")
     R.run_cycle(FX.tracking(spark, cycles=(1,)), job, fact)
+    if write == "compact":  # needs a grain with several partials
+        R.run_cycle(FX.tracking(spark), job, fact)
     day = dt.date(2024, 3, 1)
     run = {
         "append": lambda: R.run_cycle(FX.tracking(spark), job, fact), "compact": lambda: R.compact(fact),
         "merge": lambda: R.merge_cycle(FX.tracking(spark), job, fact), "rebuild": lambda: R.rebuild_dates(fact, FX.tracking(spark), job, day, day),
     }[write]
-    before, folders = contents(fact), len(os.listdir(fact.path))
+    before, folders, version = contents(fact), len(os.listdir(fact.path)), fact.snapshot().version
 
     def stop(self, new):
         raise InterruptedError
@@ -65,9 +67,11 @@ def test_stopped_write_changes_nothing_and_a_retry_completes_it(spark, scratch_d
     assert contents(fact) == before
     run()
     after = contents(fact)
-    assert fact.snapshot().version == 2
+    assert fact.snapshot().version == version + 1
     if write in ("append", "merge"):
         assert after[1] == FX.at(11, 0) and after[0] != before[0]
+    if write == "compact":
+        assert (len(before[0]), len(after[0])) == (5, 4)
 
 
 def test_failing_task_leaves_the_old_contents(spark, scratch_dir):
@@ -98,3 +102,23 @@ def test_of_two_writers_one_publishes(spark, scratch_dir):
     with pytest.raises(ChangedMeanwhile):
         fact._publish(stale._replace(version=stale.version + 1))
     assert fact.read().count() == 8
+
+
+def test_rewrite_made_from_an_older_snapshot_is_refused(spark, scratch_dir):
+    fact = FactTable(spark, f"{scratch_dir}/fact")
+    job = FX.job(spark)
+    R.run_cycle(FX.tracking(spark, cycles=(1,)), job, fact)
+    seen = fact.snapshot()
+    totals = R.compacted(fact.read(seen))
+    R.run_cycle(FX.tracking(spark), job, fact)
+    with pytest.raises(ChangedMeanwhile):
+        fact.replace_dates(totals, made_from=seen)
+    assert fact.read().count() == 5
+
+
+def test_compaction_leaves_dates_without_repeated_grains(spark, scratch_dir):
+    fact = FactTable(spark, f"{scratch_dir}/fact")
+    R.run_cycle(FX.tracking(spark, cycles=(1,)), FX.job(spark), fact)
+    before = fact.snapshot()
+    R.compact(fact)
+    assert fact.snapshot() == before

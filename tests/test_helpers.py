@@ -4,7 +4,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from recruitflow.functions.numbers import ratio_half_up
-from recruitflow.operators.joins import bounded_broadcast, has_at_most
 from recruitflow.operators.partitioning import spread
 
 
@@ -28,16 +27,6 @@ def test_ratio_ties_and_zero_denominator(spark):
     assert [r[0] for r in df.select(ratio_half_up("n", "d")).collect()] == [0.58, 0.13, 0.33, None, 0.0]
 
 
-def test_broadcast_only_with_a_proven_bound(spark):
-    small = spark.range(10)
-    assert has_at_most(small, 10) and not has_at_most(small, 9)
-    big = spark.range(100)
-    plan = spark.range(1000).join(bounded_broadcast(big, 50), "id")._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" not in plan.lower()
-    plan = spark.range(1000).join(bounded_broadcast(big, 500), "id")._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in plan.lower()
-
-
 def test_spread_only_narrow_inputs(spark):
     one = spark.range(100).coalesce(1)
     assert spread(one, 8).rdd.getNumPartitions() == 8
