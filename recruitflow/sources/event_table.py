@@ -25,23 +25,3 @@ def append_cassandra(events: DataFrame, keyspace: str, table: str = "tracking")
     """Appends events; rows with an existing create_time overwrite it (the table's key)."""
     (events.select(*S.TRACKING_COLUMNS).write.format(CASSANDRA_FORMAT)
      .options(keyspace=keyspace, table=table).mode("append").save())
-
-
-def rewrite_parquet(events: DataFrame, path: str) -> None:
-    """Writes an event table as a new Parquet table at `path`."""
-    events.select(*S.TRACKING_COLUMNS).write.mode("overwrite").parquet(path)
-
-
-def replace_deduplicated(spark: SparkSession, path: str) -> int:
-    """Rewrites the Parquet event table at `path` with one row per create_time.
-
-    The deduplicated rows are checkpointed first, so the rewrite no longer
-    depends on the files it replaces (and a failed rewrite can be redone from
-    the checkpoint). Returns the number of rows kept.
-    """
-    from recruitflow.operators.events import one_per_key
-    from recruitflow.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    kept = one_per_key(spark.read.schema(S.TRACKING).parquet(path)).checkpoint(eager=True)
-    rewrite_parquet(kept, path)
-    return kept.count()
