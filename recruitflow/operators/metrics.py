@@ -120,9 +120,9 @@ def merge_partials(fact: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
 
     Counts and spend are summed (null when every partial is null) and bid_set is
     recomputed from the sums, never averaged. company_id comes from the partial
-    with the latest stamp; sources prefers the exact label 'Cassandra'.
+    with the latest stamp, the largest if several share it; sources prefers the exact label 'Cassandra'.
     """
-    latest = F.max_by(F.col("company_id"), F.col("lastest_update_time"))
+    latest = F.max_by("company_id", F.struct("lastest_update_time", "company_id"))
     agg = fact.groupBy(*keys).agg(
         latest.alias("company_id"),
         F.sum("disqualified_application").alias("disqualified_application"),

@@ -97,12 +97,14 @@ def of_dates(dates: list[dt.date | None]) -> Column:
 
 
 def compact(fact: FactTable) -> None:
-    """Replaces stored partials with their merged totals in one step; dates that hold one row per grain stay as they are."""
+    """Replaces stored partials with their merged totals in one step; dates that hold them already stay as they are."""
     before = fact.snapshot()
     stored = fact.read(before)
-    several = stored.groupBy(*GRAIN).count().where("count > 1").select("dates").distinct().collect()  # at most one row per day
-    if several:
-        fact.replace_dates(compacted(stored.where(of_dates([r.dates for r in several]))), made_from=before)
+    wrong_bid = ~F.col("bid_set").eqNullSafe(ratio_half_up("spend_hour", "clicks"))
+    grains = stored.groupBy(*GRAIN).agg((F.count(F.lit(1)) > 1).alias("several"), F.bool_or(wrong_bid).alias("wrong_bid"))
+    due = grains.where("several OR wrong_bid").select("dates").distinct().collect()  # at most one row per day
+    if due:
+        fact.replace_dates(compacted(stored.where(of_dates([r.dates for r in due]))), made_from=before)
 
 
 def _add(a: Column, b: Column) -> Column:

@@ -91,6 +91,38 @@ def campaign_budget_usage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def budget_exhaustion(spark: SparkSession, base: str) -> DataFrame:
+    """When click spend used up the budget of each campaign and job group, and what was still spent afterwards.
+
+    Running totals are taken within each hour and added to those of the hours before,
+    so that a campaign with most of the clicks isn't summed up in one task.
+    """
+    t = TableSet(spark, base)
+    budgets = t.campaign().select(F.lit("campaign").alias("level"), "id", F.col("budget_total").alias("budget")).unionAll(
+        t.job_group().select(F.lit("group"), "id", "budget_group")).where("budget > 0")
+    owners = F.array(*(F.struct(F.lit(level).alias("level"), F.col(c).alias("id"))
+                       for level, c in (("campaign", "campaign_id"), ("group", "group_id"))))
+    clicks = (_clicks(t.tracking()).select("ts", "bid", F.inline(owners)).where("id IS NOT NULL")
+              .groupBy("level", "id", utc_hour_start("ts").alias("hour"), "ts")
+              .agg(F.count(F.lit(1)).alias("clicks"), F.coalesce(F.sum("bid"), F.lit(0)).alias("spend")))
+
+    key = ["level", "id"]
+    hours = clicks.groupBy(*key, "hour").agg(F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"))
+    before = Window.partitionBy(*key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.select(*key, "hour", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("clicks", "spend")))
+    within = Window.partitionBy(*key, "hour").orderBy("ts")
+    running = clicks.select(*key, "hour", "ts", *(F.sum(c).over(within).alias(c) for c in ("clicks", "spend")))
+    reached = (running.join(earlier, [*key, "hour"]).join(budgets, key)
+               .select(*key, "ts", "budget", *((F.col(c) + F.col(f"{c}_before")).alias(c) for c in ("clicks", "spend")))
+               .where("spend >= budget").groupBy(*key).agg(F.min(F.struct("ts", "clicks", "spend")).alias("at")))
+
+    totals = hours.groupBy(*key).agg(F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"))
+    zero = F.lit(0).cast("long")
+    return budgets.join(totals, key, "left").join(reached, key, "left").select(
+        *key, "budget", F.coalesce("spend", zero).alias("spend"), F.col("at.ts").alias("exhausted_at"),
+        *(F.coalesce(F.col(c) - F.col(f"at.{c}"), zero).alias(f"{c}_after") for c in ("clicks", "spend")))
+
+
 def top_jobs_by_clicks(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k jobs with the most clicks (ties by job id); a top-k report, so the limit is the feature."""
     per_job = (_clicks(TableSet(spark, base).tracking())
@@ -412,3 +444,22 @@ SELECT publisher_id, dates, hours, clicks, conversions,
        CASE WHEN clicks <> 0 THEN conversions / clicks END AS conversion_rate
 FROM h
 """
+
+BUDGET_EXHAUSTION_SQL = """
+WITH b AS (
+  SELECT 'campaign' AS level, id, budget_total AS budget FROM campaign WHERE budget_total > 0
+  UNION ALL SELECT 'group', id, budget_group FROM job_group WHERE budget_group > 0
+),
+e AS (
+  SELECT DISTINCT create_time, ts, coalesce(bid, 0) AS bid, campaign_id, group_id
+  FROM tracking WHERE ts IS NOT NULL AND custom_track = 'click'
+),
+c AS (SELECT 'campaign' AS level, campaign_id AS id, ts, bid FROM e UNION ALL SELECT 'group', group_id, ts, bid FROM e),
+r AS (SELECT *, sum(bid) OVER (PARTITION BY level, id ORDER BY ts) AS spent FROM c),
+x AS (SELECT b.*, (SELECT min(ts) FROM r WHERE r.level = b.level AND r.id = b.id AND spent >= budget) AS exhausted_at FROM b)
+SELECT x.level, x.id, budget, CAST(coalesce(sum(bid), 0) AS BIGINT) AS spend, exhausted_at,
+       count(*) FILTER (WHERE ts > exhausted_at) AS clicks_after,
+       CAST(coalesce(sum(bid) FILTER (WHERE ts > exhausted_at), 0) AS BIGINT) AS spend_after
+FROM x LEFT JOIN c ON c.level = x.level AND c.id = x.id
+GROUP BY x.level, x.id, budget, exhausted_at
+"""

@@ -9,9 +9,10 @@ from recruitflow.functions.numbers import ratio_half_up
 from recruitflow.operators import events as E
 from recruitflow.operators import fact as FT
 from recruitflow.operators import metrics as M
+from recruitflow.schemas import FACT_METRICS
 from recruitflow.session import work_dir
 from recruitflow.sources.fact_table import FactTable
-from recruitflow.sources.tables import TableSet
+from recruitflow.sources.tables import TableSet, store
 
 
 def hourly_fact(spark: SparkSession, base: str, dedup: bool = True) -> DataFrame:
@@ -33,6 +34,24 @@ def load_hourly_fact(spark: SparkSession, base: str) -> DataFrame:
     return fact.read()
 
 
+def with_names(totals: DataFrame, tables: TableSet) -> DataFrame:
+    """Fact totals with the names behind their ids; null where an id is unknown."""
+    names = [("job_title", "job_id", tables.job(), "title"), ("publisher_name", "publisher_id", tables.publisher(), "publisher_name"),
+             ("company_name", "company_id", tables.company(), "name"), ("campaign_name", "campaign_id", tables.campaign(), "campaign_name"),
+             ("group_name", "group_id", tables.job_group(), "name")]
+    named = totals
+    for name, key, table, column in names:
+        named = named.join(table.select(F.col("id").alias(key), F.col(column).alias(name)), key, "left")
+    ids = ["job_id", "dates", "hours", "publisher_id", "company_id", "campaign_id", "group_id"]
+    return named.select(*ids, *(n[0] for n in names), *FACT_METRICS)
+
+
+def reporting_table(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the wide table for reporting tools, the fact's hourly totals with names, and returns it as stored."""
+    t = TableSet(spark, base)
+    return store(with_names(M.merged_totals(t.fact_partials()), t), f"{work_dir(spark, 'reporting')}/reporting_table")
+
+
 def hourly_funnel_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The six hourly metrics per grain, without company, label or stamp."""
     return M.hourly_funnel_metrics(TableSet(spark, base).tracking())
@@ -269,3 +288,22 @@ SELECT lastest_update_time, count(*) AS rows, min(hour_start) AS oldest_hour, ma
        min(lag) AS min_lag_seconds, max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag > 86400) AS day_late_rows
 FROM l GROUP BY lastest_update_time
 """
+
+REPORTING_TABLE_SQL = """
+WITH f AS (
+  SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,
+         (list(company_id ORDER BY lastest_update_time DESC, company_id DESC NULLS LAST))[1] AS company_id,
+         CAST(sum(disqualified_application) AS BIGINT) AS disqualified_application,
+         CAST(sum(qualified_application) AS BIGINT) AS qualified_application, CAST(sum(conversion) AS BIGINT) AS conversion,
+         CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(spend_hour) AS BIGINT) AS spend_hour
+  FROM (SELECT DISTINCT * FROM fact_partials)
+  GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id
+)
+SELECT f.job_id, dates, hours, f.publisher_id, f.company_id, f.campaign_id, f.group_id,
+       job.title AS job_title, publisher_name, company.name AS company_name, campaign_name, job_group.name AS group_name,
+       disqualified_application, qualified_application, conversion, clicks,
+       CASE WHEN clicks <> 0 THEN CAST((200 * spend_hour + clicks) // (2 * clicks) AS DOUBLE) / 100 END AS bid_set, spend_hour
+FROM f LEFT JOIN job ON job.id = f.job_id LEFT JOIN publisher ON publisher.id = f.publisher_id
+LEFT JOIN company ON company.id = f.company_id LEFT JOIN campaign ON campaign.id = f.campaign_id
+LEFT JOIN job_group ON job_group.id = f.group_id
+"""

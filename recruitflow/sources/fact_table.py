@@ -28,11 +28,13 @@ PARTITION_COLUMN = "dates"
 
 
 class Snapshot(NamedTuple):
-    """What the table holds: the live folders (relative paths) and the latest load stamp in microseconds."""
+    """What the table holds: the live folders (relative paths), the latest load stamp in microseconds
+    and the names of the named loads."""
 
     version: int = 0
     folders: tuple[str, ...] = ()
     mark: int | None = None
+    loads: tuple[str, ...] = ()
 
     @property
     def latest_stamp(self) -> dt.datetime:
@@ -64,14 +66,14 @@ class FactTable:
             return Snapshot()
         text = self.spark.read.text(f"{self.path}/_snapshots/{max(versions):012d}", wholetext=True).first()[0]
         about = json.loads(text)
-        return Snapshot(max(versions), tuple(about["folders"]), about["mark"])
+        return Snapshot(max(versions), tuple(about["folders"]), about["mark"], tuple(about.get("loads", ())))
 
     def _publish(self, new: Snapshot) -> None:
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
         folder = f"{self.path}/_snapshots"
         draft, final = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}") for name in (f".{uuid.uuid4().hex}", f"{new.version:012d}"))
         out = draft.getFileSystem(conf).create(draft)
-        out.write(bytearray(json.dumps({"folders": new.folders, "mark": new.mark}).encode()))
+        out.write(bytearray(json.dumps({"folders": new.folders, "mark": new.mark, "loads": new.loads}).encode()))
         out.close()
         never_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
         try:
@@ -81,9 +83,9 @@ class FactTable:
                 raise ChangedMeanwhile(self.path) from e
             raise
 
-    def _write(self, rows: DataFrame) -> tuple[tuple[str, ...], int | None]:
+    def _write(self, rows: DataFrame, name: str = "") -> tuple[tuple[str, ...], int | None]:
         """Writes rows to a new folder, unseen by readers; returns its date folders and latest stamp."""
-        load = f"load={uuid.uuid4().hex}"
+        load = f"load={name}-{uuid.uuid4().hex}" if name else f"load={uuid.uuid4().hex}"
         # Adaptive execution splits a heavy date into files of the advisory size and merges small ones.
         (rows.select(*FACT_COLUMNS).hint("rebalance", PARTITION_COLUMN)
          .write.partitionBy(PARTITION_COLUMN).parquet(f"{self.path}/{load}"))
@@ -115,17 +117,28 @@ class FactTable:
             rows = rows.where(F.col(PARTITION_COLUMN) >= F.lit(after.date()))
         return rows
 
-    def append(self, rows: DataFrame, planned_mark: dt.datetime | None = None) -> bool:
-        """Appends one load's rows; returns False, adding nothing, when the mark moved on from `planned_mark`."""
-        if planned_mark is not None and self.mark() != planned_mark:
+    def has_load(self, name: str) -> bool:
+        """Whether a load of this name was appended, even if its rows were rewritten since."""
+        return name in self.snapshot().loads
+
+    def rows_of(self, name: str) -> DataFrame:
+        """The rows of the load of this name, as far as they stand as they were appended."""
+        return self._read(tuple(f for f in self.snapshot().folders if f.startswith(f"load={name}-")))
+
+    def append(self, rows: DataFrame, planned_mark: dt.datetime | None = None, load: str = "") -> bool:
+        """Appends one load's rows; returns False, adding nothing, when the mark moved on from `planned_mark`
+        or a load named `load` is there already."""
+        skip = lambda now: (planned_mark is not None and now.latest_stamp != planned_mark) or load in now.loads
+        if skip(self.snapshot()):
             return False
-        folders, stamp = self._write(rows)
+        folders, stamp = self._write(rows, load)
         while True:
             now = self.snapshot()
-            if planned_mark is not None and now.latest_stamp != planned_mark:
+            if skip(now):
                 return False
+            latest = max(filter(None, (now.mark, stamp)), default=None)
             try:
-                self._publish(Snapshot(now.version + 1, now.folders + folders, max(filter(None, (now.mark, stamp)), default=None)))
+                self._publish(Snapshot(now.version + 1, now.folders + folders, latest, now.loads + (load,) * bool(load)))
                 return True
             except ChangedMeanwhile:
                 continue  # look at what the other writer did
@@ -143,4 +156,5 @@ class FactTable:
         written = {date(f) for f in folders}
         gone = lambda d: d in written or (first is not None and first.isoformat() <= d <= last.isoformat())
         kept = tuple(f for f in before.folders if not gone(date(f)))
-        self._publish(Snapshot(before.version + 1, kept + folders, max(filter(None, (before.mark, stamp)), default=None)))
+        latest = max(filter(None, (before.mark, stamp)), default=None)
+        self._publish(Snapshot(before.version + 1, kept + folders, latest, before.loads))
