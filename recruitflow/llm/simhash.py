@@ -72,6 +72,7 @@ def cells(bits: Column) -> Column:
 
 def close_links(bits: np.ndarray, most: int) -> list[tuple[int, int]]:
     """Links (positions) that connect all fingerprints reachable by steps of at most `most` bits."""
+    bits = bits.view(np.uint64)  # of a negative number, bitwise_count takes the absolute value
     links, waiting, left = [], [], np.arange(len(bits))
     while len(left):
         if not waiting:

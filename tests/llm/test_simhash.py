@@ -56,6 +56,14 @@ def test_links_connect_what_is_close():
     assert len(links) < len(bits) and all((int(bits[a]) ^ int(bits[b])).bit_count() <= 2 for a, b in links)
 
 
+def test_links_count_the_sign_bit_like_any_other():
+    one = 0x123456789ABCDEF
+    for flipped, close in [((63,), True), ((63, 0), True), ((63, 5, 62), True), ((63, 5, 40, 62), False), (range(64), False)]:
+        other = one ^ sum(1 << b for b in flipped)
+        for pair in ([one, other], [other, one]):
+            assert bool(close_links(np.array(pair, np.uint64).view(np.int64), 3)) == close
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 180)] + [(500, i) for i in range(501, 560)] + [(7, 7), (None, 3), (180, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
