@@ -50,8 +50,13 @@ CLASSES = [
     CharacterClass("entropy_hex", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}(?![A-Za-z0-9])", DIGITS + "ABCDEF", 16, 3.0),
     CharacterClass("entropy_text", r"(?<![A-Za-z0-9+/_-])(?=[^\s0-9]*[0-9])(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,}", UPPER + UPPER.lower() + DIGITS + "+/_-", 20, 3.7),
 ]
-#: Harmless candidates: placeholders, alphabets, file paths and identifiers of records.
-ALLOWED = r"(?i)example|placeholder|dummy|x{6}|abcdefgh|01234567|^/?([a-z]+[/_-])+[a-z0-9]*$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+#: One or more words written together, such as `index`, `QuarterlyReport` or `README`; random letters rarely look so.
+WORDS = r"(?=[A-Za-z])[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+"
+#: Harmless candidates: placeholders, alphabets, identifiers of records, and file paths, whose last part may be numbered or short.
+ALLOWED = (
+    r"(?i:example|placeholder|dummy|x{6}|abcdefgh|01234567)|^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+    rf"|^/?(?:{WORDS}[/_-])++(?:{WORDS}[0-9]*|[A-Za-z0-9]{{0,8}})$"
+)
 
 
 def running_sum(lengths: Column) -> Column:
