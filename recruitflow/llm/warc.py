@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from recruitflow.llm import shared_files
 
 MAGIC = b"\x1f\x8b\x08"
+VERSION = b"WARC/1."
 READ_BYTES = 1 << 18
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payload groups are dealt over this many tasks each, so that one widely copied page cannot fill one task.
@@ -137,7 +138,12 @@ def _inflate(file: BinaryIO, pending: bytes) -> tuple[bytes, bytes] | None:
     unpacker = zlib.decompressobj(31)
     try:
         parts = [unpacker.decompress(pending, 16)]
-        if not parts[0].startswith(b"WARC/1."):
+        while len(parts[0]) < len(VERSION) and not unpacker.eof:  # the first bytes of a member yield no text yet
+            more = unpacker.unconsumed_tail or file.read(READ_BYTES)
+            if not more:
+                return None
+            parts[0] += unpacker.decompress(more, 16)
+        if not parts[0].startswith(VERSION):
             return None
         parts.append(unpacker.decompress(unpacker.unconsumed_tail))
         while not unpacker.eof:

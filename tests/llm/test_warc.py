@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import io
 
 from recruitflow.llm import shared_files, warc
 from recruitflow.session import work_dir
@@ -34,6 +35,13 @@ def test_archives_are_plain_gzip_members(spark):
         assert text.startswith(b"WARC/1.1\r\n") and b"WARC-Type: revisit" not in text
 
 
+def test_first_member_may_start_at_the_end_of_the_read_buffer():
+    member = warc.record(1, "http://a.example/1", b"<p>text</p>", "", None)
+    for held in (*range(1, 120), len(member)):  # bytes of the member in the first buffer
+        archive = io.BytesIO(bytes(warc.READ_BYTES - held) + member + member)
+        assert list(warc.members(archive, 0, warc.READ_BYTES)) == [gzip.decompress(member)], held
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, work_dir(spark, "archives"))).count() == 0
