@@ -49,12 +49,15 @@ UPPER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 CLASSES = [
     CharacterClass("entropy_hex", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}(?![A-Za-z0-9])", DIGITS + "ABCDEF", 16, 3.0),
     CharacterClass("entropy_text", r"(?<![A-Za-z0-9+/_-])(?=[^\s0-9]*[0-9])(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,}", UPPER + UPPER.lower() + DIGITS + "+/_-", 20, 3.7),
+    # One case with digits, beyond hex. A digit stands before a letter, unlike in numbered words.
+    CharacterClass("entropy_lower", r"(?<![A-Za-z0-9])(?=[a-z]*[0-9]+[a-z])(?=[0-9a-f]*[g-z])[a-z0-9]{20,}(?![A-Za-z0-9])", UPPER.lower() + DIGITS, 20, 3.4),
+    CharacterClass("entropy_upper", r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9]+[A-Z])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}(?![A-Za-z0-9])", UPPER + DIGITS, 20, 3.4),
 ]
 #: One or more words written together, such as `index`, `QuarterlyReport` or `README`; random letters rarely look so.
 WORDS = r"(?=[A-Za-z])[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+"
-#: Harmless candidates: placeholders, alphabets, identifiers of records, and file paths, whose last part may be numbered or short.
+#: Harmless candidates: placeholders, alphabets, identifiers of records, bank accounts, and file paths, whose last part may be numbered or short.
 ALLOWED = (
-    r"(?i:example|placeholder|dummy|x{6}|abcdefgh|01234567)|^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+    r"(?i:example|placeholder|dummy|x{6}|abcdefgh|01234567)|^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$|^[A-Z]{2}[0-9]{2}[A-Z0-9]{4}[0-9]{10}"
     rf"|^/?(?:{WORDS}[/_-])++(?:{WORDS}[0-9]*|[A-Za-z0-9]{{0,8}})$"
 )
 
