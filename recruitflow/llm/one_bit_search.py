@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recruitflow.session import work_dir
+
 #: Rows from which the centre is taken.
 CENTRE_ROWS = 2000
 #: Queries held against the index in one pass.
@@ -27,6 +29,7 @@ QUERY_BLOCK = 4096
 #: Width of the error bound, in standard deviations of the estimate.
 BOUND = 4.0
 INDEX = "vec_id long, code binary, length float, fit float, embedding array<float>"
+FOUND = "query_id long, vec_id long, score double"
 
 
 def usable(vectors: DataFrame) -> tuple[DataFrame, int]:
@@ -125,7 +128,7 @@ def search(index: DataFrame, queries: list[tuple[int, list[float]]], coder: Code
             if len(query.ids):
                 yield pa.RecordBatch.from_pydict({"query_id": np.full(len(query.ids), query.query_id), "vec_id": query.ids, "score": query.distances})
 
-    return index.mapInArrow(scan, "query_id long, vec_id long, score double")
+    return index.mapInArrow(scan, FOUND)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -136,10 +139,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     index = build_index(good, dimensions, coder).checkpoint()
     queries = good.where(is_query)
     count = queries.count() // QUERY_BLOCK + 1
-    found = None
-    for i in range(count):
+    folder = work_dir(vectors.sparkSession, "neighbours")
+    for i in range(count):  # each block is written before the next is collected, so that the driver holds one at a time
         block = [tuple(r) for r in queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) == i).select("vec_id", "embedding").collect()]
-        part = search(index, block, coder, k)
-        found = part if found is None else found.union(part)
+        search(index, block, coder, k).write.parquet(f"{folder}/{i}")
+    found = vectors.sparkSession.read.schema(FOUND).parquet(*(f"{folder}/{i}" for i in range(count)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from recruitflow.llm import one_bit_search
 from recruitflow.llm.one_bit_search import nearest
 
 
@@ -25,3 +26,14 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.vec_id, r["rank"]) for r in nearest(table, F.col("vec_id") == 0).collect()] == [(1, 1), (2, 2)]
     assert nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_blocks_of_queries_do_not_stay_in_the_plan(spark, monkeypatch, capsys):
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((60, 8)))], "vec_id long, embedding array<float>")
+    whole = nearest(table, F.col("vec_id") < 9, 3).collect()
+    monkeypatch.setattr(one_bit_search, "QUERY_BLOCK", 4)
+    found = nearest(table, F.col("vec_id") < 9, 3)
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 27
