@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recruitflow.llm import byte_pairs, decontaminate, one_bit_search, quality, secret_scan, simhash, token_files, toxicity, url_rules, warc
+from recruitflow.llm import byte_pairs, decontaminate, one_bit_search, quality, ranked_search, secret_scan, simhash, token_files, toxicity, url_rules, warc, word_languages
 from recruitflow.llm.labelled import remainder
 from recruitflow.llm.url_rules import Rule
 from recruitflow.session import ensure_checkpoint_dir, work_dir
@@ -98,3 +98,15 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     model = quality.fit(documents, _table(spark, base, "labels"), remainder(5) != 0)
     scored = documents.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Tell every document's language; a quarter of the known ones is held out."""
+    documents = _table(spark, base, "documents").select("doc_id", "text", "lang")
+    judged = documents.select("doc_id", word_languages.fit(documents, remainder(4) != 2).identify(F.col("text")).alias("found"))
+    return judged.select("doc_id", (remainder(4) == 2).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that rank highest for the terms of each benchmark item."""
+    return ranked_search.ranked(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
