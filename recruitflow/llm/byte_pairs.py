@@ -31,8 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LOOSE_SPACE = re.compile(r"\s (?=\s|\Z)")
 #: Encoded words and checked neighbours that a worker remembers before it starts afresh.
 REMEMBERED = 200_000
-#: Texts that are encoded or decoded at a time, to bound memory.
-SLICE = 500
+#: Bytes of ids that a worker gathers before it hands them on.
+SLICE = 4 << 20
 
 
 class Remembered(dict):
@@ -136,28 +136,51 @@ class BytePairs:
         first, *rest = text.split(" ")  # no match of the pattern runs across these spaces
         return self.words[first] + b"".join(map(self.spaced.__getitem__, rest))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """A rank file: lines of a base64 token and its rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 @lru_cache(maxsize=2)
 def load(path: str) -> BytePairs:
-    """The encoder of a rank file: lines of a base64 token and its rank."""
-    with open(path, "rb") as lines:
-        return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    """The encoder of a rank file."""
+    return BytePairs(read_ranks(path))
 
 
-def encode(text: Column, ranks_path: str) -> Column:
-    """The token ids of a text column, by a rank file that all executors find under `ranks_path`."""
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> dict[int, bytes]:
+    """The bytes of each id of a rank file: all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def _packed_texts(batches: Iterator[pa.Array], ranks_path: str) -> Iterator[list[bytes]]:
+    """The packed ids of all texts, in lists that hold little more than `SLICE` bytes."""
+    pairs = load(ranks_path)
+    for texts in batches:
+        packed, size = [], 0
+        for text in texts:
+            packed.append(pairs.encode(text.as_py() or ""))
+            size += len(packed[-1])
+            if size > SLICE:
+                yield packed
+                packed, size = [], 0
+        if packed:
+            yield packed
 
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = load(ranks_path)
-        for texts in _slices(batches):
-            packed = [pairs.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "i4")))
 
-    # Marked as non-deterministic so that a plan which uses the ids twice encodes once.
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "i4")))
+
+
+# The functions are marked as non-deterministic so that a plan which uses a result twice computes it once.
+
+
+def encode(text: Column, ranks_path: str) -> Column:
+    """The token ids of a text column, by a rank file that all executors find under `ranks_path`."""
+    ids = lambda batches: map(_id_lists, _packed_texts(batches, ranks_path))
     return F.arrow_udf(_typed(ids), "array<int>").asNondeterministic()(text)
 
 
@@ -165,15 +188,24 @@ def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that a column of token ids stands for."""
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = load(ranks_path)
-        for lists in _slices(batches):
-            yield pa.array([pairs.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else b"" for x in lists], pa.binary())
+        token = load_tokens(ranks_path).__getitem__
+        for lists in batches:
+            yield pa.array([b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else b"" for x in lists], pa.binary())
 
     return F.arrow_udf(_typed(texts), "binary").asNondeterministic()(ids)
 
 
-def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    return (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE))
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """`ids` and what they decode to (`decoded`), in one pass: the ids, larger than the text, are not sent to a second worker."""
+    kind = "struct<ids:array<int>,decoded:binary>"
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token = load_tokens(ranks_path).__getitem__
+        for packed in _packed_texts(batches, ranks_path):
+            decoded = pa.array([b"".join(map(token, array("i", ids))) for ids in packed], pa.binary())
+            yield pa.StructArray.from_arrays([_id_lists(packed), decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(_typed(both), kind).asNondeterministic()(text)
 
 
 def _typed(function):

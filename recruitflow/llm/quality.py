@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from recruitflow.llm.labelled import labelled_sample
 
-#: Labelled rows that the model is fitted on, at most.
-SAMPLE_ROWS = 8_000
+#: Labelled rows that the model is fitted on, and bytes of their n-grams, at most.
+SAMPLE_ROWS, SAMPLE_BYTES = 8_000, 128 << 20
 SLOTS = 1 << 20
 TOKENS = re.compile(r"\w+|[^\w\s]+").findall
 #: Hashed tokens that a worker remembers before it starts afresh.
@@ -129,20 +129,20 @@ def train(rows: list[np.ndarray], labels: np.ndarray) -> QualityModel:
     share = float(labels.mean()) if len(labels) else 0.0
     if share in (0.0, 1.0):
         return QualityModel(share)
-    counts = [np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y == k]), minlength=SLOTS) + 1.0 for k in (0, 1)]
-    ratio = np.log(counts[1] / (labels.sum() + 2)) - np.log(counts[0] / (len(labels) - labels.sum() + 2))
-    ratio[counts[0] + counts[1] < 4] = 0.0  # seen once: no evidence
-    scaled = [(r, ratio[r] / len(r) ** 0.5) for r in rows]
-    signs = np.where(labels > 0, 1.0, -1.0)
-    held = np.arange(len(rows)) % 5 == 0
+    held = np.arange(len(rows)) % 5 == 0  # to fit the curve, on texts that the weights have not seen
     fitted = held if len(set(labels[~held])) < 2 else ~held
-    weights = dual_coordinate_descent([s for s, f in zip(scaled, fitted) if f], signs[fitted], SLOTS) * ratio
+    known, truth = [r for r, f in zip(rows, fitted) if f], labels[fitted]
+    counts = [np.bincount(np.concatenate([r for r, y in zip(known, truth) if y == k] or [[]]).astype(np.int64), minlength=SLOTS) + 1.0 for k in (0, 1)]
+    ratio = np.log(counts[1] / (truth.sum() + 2)) - np.log(counts[0] / (len(truth) - truth.sum() + 2))
+    ratio[counts[0] + counts[1] < 4] = 0.0  # seen once: no evidence
+    scaled = [(r, ratio[r] / len(r) ** 0.5) for r in known]
+    weights = dual_coordinate_descent(scaled, np.where(truth > 0, 1.0, -1.0), SLOTS) * ratio
     model = QualityModel(share, weights.astype(np.float32))
     slope, offset = logistic_curve(np.array([model.margin(r) for r, h in zip(rows, held) if h]), labels[held])
     return model._replace(slope=slope, offset=offset)
 
 
-def fit(documents: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+def fit(documents: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
     """Learn from the rows of `labels` (doc_id, quality) that `usable` picks."""
 
     def slots(texts: pa.Array) -> pa.Array:
@@ -150,6 +150,12 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column, sample_rows: in
 
     slots.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     sample = labelled_sample(documents, labels, "quality", usable, sample_rows)
-    rows = sample.select(F.xxhash64("doc_id").alias("order"), "label", F.arrow_udf(slots, "binary")("text").alias("slots")).collect()
-    rows.sort()
+    order = F.xxhash64("doc_id", "text").alias("order")
+    described = sample.select(order, "label", F.arrow_udf(slots, "binary")("text").alias("slots")).checkpoint()
+    # Very long texts have many n-grams: the driver takes rows until their total reaches the limit.
+    sizes = sorted(described.select("order", F.length("slots")).collect())
+    taken = np.searchsorted(np.cumsum([size for _, size in sizes]), sample_bytes, "right")
+    if taken < len(sizes):
+        described = described.where(F.col("order") < sizes[taken][0])
+    rows = sorted(described.collect())
     return train([np.frombuffer(r.slots, np.int32) for r in rows], np.array([r.label for r in rows]))

@@ -61,9 +61,8 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizers)
-    coded = _table(spark, base, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
-    decoded = coded.withColumn("decoded", byte_pairs.decode(F.col("ids"), ranks))
-    return decoded.select(
+    coded = _table(spark, base, "documents").select("doc_id", byte_pairs.encode_and_decode(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -13,14 +13,15 @@ empty text has no spans. Other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<kind:string,start:int,end:int>>"
-BLOCK = 256  # lengths summed up at a time
+#: Numbers added up, and characters of text cut out, at a time: very long texts with many secrets stay cheap.
+BLOCK, CHUNK = 64, 1024
 
 
 class Pattern(NamedTuple):
@@ -48,7 +49,7 @@ class CharacterClass(NamedTuple):
 UPPER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 CLASSES = [
     CharacterClass("entropy_hex", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}(?![A-Za-z0-9])", DIGITS + "ABCDEF", 16, 3.0),
-    CharacterClass("entropy_text", r"(?<![A-Za-z0-9+/_-])(?=[^\s0-9]*[0-9])(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,}", UPPER + UPPER.lower() + DIGITS + "+/_-", 20, 3.7),
+    CharacterClass("entropy_text", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}", UPPER + UPPER.lower() + DIGITS + "+/_-", 20, 3.7),
     # One case with digits, beyond hex. A digit stands before a letter, unlike in numbered words.
     CharacterClass("entropy_lower", r"(?<![A-Za-z0-9])(?=[a-z]*[0-9]+[a-z])(?=[0-9a-f]*[g-z])[a-z0-9]{20,}(?![A-Za-z0-9])", UPPER.lower() + DIGITS, 20, 3.4),
     CharacterClass("entropy_upper", r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9]+[A-Z])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}(?![A-Za-z0-9])", UPPER + DIGITS, 20, 3.4),
@@ -62,13 +63,18 @@ ALLOWED = (
 )
 
 
-def running_sum(lengths: Column) -> Column:
-    """Sums up to and with each element, in blocks so that very long arrays stay cheap."""
-    total = lambda xs: F.aggregate(xs, F.lit(0), lambda a, x: a + x)
-    blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.size(lengths) / BLOCK) - 1, F.lit(0)).cast("int")), lambda b: F.slice(lengths, b * BLOCK + 1, BLOCK))
-    sums = F.transform(blocks, total)
-    based = F.transform(blocks, lambda xs, b: F.struct(xs.alias("xs"), total(F.slice(sums, F.lit(1), b)).alias("base")))
-    return F.flatten(F.transform(based, lambda s: F.transform(s["xs"], lambda _, i: s["base"] + total(F.slice(s["xs"], F.lit(1), i + 1)))))
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What the numbers up to and with each element add up to (from 0), in blocks."""
+    total = lambda xs: F.aggregate(xs, F.lit(0), add)
+    cut = lambda xs: F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.size(xs) / BLOCK) - 1, F.lit(0)).cast("int")), lambda b: F.slice(xs, b * BLOCK + 1, BLOCK))
+    within = lambda xs, base: F.transform(xs, lambda _, i: add(base, total(F.slice(xs, F.lit(1), i + 1))))
+    return let(numbers, lambda all_: let(cut(all_), lambda blocks: let(F.transform(blocks, total), lambda totals:
+        F.flatten(F.transform(blocks, lambda xs, b: let(total(F.slice(totals, F.lit(1), b)), lambda base: within(xs, base)))))))
 
 
 def locate(texts: DataFrame, regex: str, group: int, name: str) -> DataFrame:
@@ -80,7 +86,7 @@ def locate(texts: DataFrame, regex: str, group: int, name: str) -> DataFrame:
         F.slice(F.split("text", regex, -1), F.lit(1), F.size(f"{name}_m")).alias("gap"),
     )
     found = found.withColumn(name, F.when(hit, parts)).drop(f"{name}_m")
-    ends = F.when(F.col(name).isNotNull(), running_sum(F.transform(name, lambda x: F.length(x["gap"]) + F.length(x["match"]))))
+    ends = F.when(F.col(name).isNotNull(), running(F.transform(name, lambda x: F.length(x["gap"]) + F.length(x["match"])), lambda a, b: a + b))
     found = found.withColumn(f"{name}_ends", ends)
     placed = F.zip_with(name, f"{name}_ends", lambda x, end: F.struct(x["match"].alias("match"), x["part"].alias("part"), (end - F.length(x["match"])).alias("start"), end.alias("end")))
     return found.withColumn(name, placed).drop(f"{name}_ends")
@@ -109,7 +115,9 @@ def most_varied_window(text: Column, kind: CharacterClass) -> Column:
 def find_secrets(documents: DataFrame, text: str = "text", allowed: str = ALLOWED) -> DataFrame:
     """Add `known` and `suspected`, arrays of spans (kind, start, end), to `documents`, which become a struct `row`."""
     found = documents.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    span = lambda kind: lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
+    # Spans are ordered by start, then by kind as listed.
+    span = lambda kind: lambda x: F.struct(x["start"].alias("start"), F.lit(order.index(kind)).alias("place"), F.lit(kind).alias("kind"), x["end"].alias("end"))
+    order = [*(p.kind for p in PATTERNS), *(c.kind for c in CLASSES)]
     for kind, regex, group, least in PATTERNS:
         found = locate(found, regex, group, kind)
         found = found.withColumn(kind, F.transform(F.filter(kind, lambda x: F.length(x["part"]) >= least), span(kind)))
@@ -117,32 +125,28 @@ def find_secrets(documents: DataFrame, text: str = "text", allowed: str = ALLOWE
         found = locate(found, klass.regex, 0, klass.kind)
         secret = lambda x: ~F.regexp_like(x["match"], F.lit(allowed)) & (most_varied_window(x["match"], klass) >= klass.least_bits)
         found = found.withColumn(klass.kind, F.transform(F.filter(klass.kind, secret), span(klass.kind)))
-    joined = lambda kinds: F.array_sort(
-        F.concat(*(F.coalesce(F.col(k), F.array().cast(SPANS)) for k in kinds)),
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(rank(a) - rank(b)),
-    )
-    order = [*(p.kind for p in PATTERNS), *(c.kind for c in CLASSES)]
-    rank = lambda x: F.array_position(F.array(*map(F.lit, order)), x["kind"]).cast("int")
+    none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
+    joined = lambda kinds: F.transform(F.array_sort(F.concat(*(F.coalesce(F.col(k), none) for k in kinds))), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return found.select("row", "text", joined(order[: len(PATTERNS)]).alias("known"), joined(order[len(PATTERNS) :]).alias("suspected"))
 
 
 def merge_spans(known: Column, suspected: Column) -> Column:
     """All spans by start; those of one start with known kinds first."""
-    return F.array_sort(
-        F.concat(F.transform(known, lambda x: x.withField("late", F.lit(0))), F.transform(suspected, lambda x: x.withField("late", F.lit(1)))),
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["late"] - b["late"]),
-    )
+    placed = lambda spans, late: F.transform(spans, lambda x, i: F.struct(x["start"].alias("start"), F.lit(late).alias("late"), i.alias("i"), x.alias("span")))
+    return F.transform(F.array_sort(F.concat(placed(known, 0), placed(suspected, 1))), lambda x: x["span"])
+
+
+def _mask(text: Column, spans: Column, mask: str) -> Column:
+    """The text with each run of overlapping spans (sorted by start) replaced by `mask`."""
+    # Finding a character takes as long as the text before it, so pieces are taken from chunks.
+    piece = lambda chunks, start, end: F.substr(F.array_join(F.slice(chunks, F.floor(start / CHUNK).cast("int") + 1, (F.floor(end / CHUNK) - F.floor(start / CHUNK)).cast("int") + 1), ""), start % CHUNK + 1, end - start)
+    reached = running(F.transform(spans, lambda x: x["end"]), lambda a, b: F.greatest(a, b))
+    kept = lambda chunks, reach: F.transform(spans, lambda x, i: let(F.coalesce(F.get(reach, i - 1), F.lit(0)), lambda at: F.when(x["start"] < at, "").otherwise(F.concat(piece(chunks, at, x["start"]), F.lit(mask)))))
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)), lambda chunks: let(reached, lambda reach: F.concat(F.array_join(kept(chunks, reach), ""), piece(chunks, F.element_at(reach, -1), F.length(text)))))
 
 
 def redact(documents: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """`documents` with every found secret in `text` replaced by `mask`; all other columns and rows stay as they are."""
     found = find_secrets(documents, text).withColumn("spans", merge_spans(F.col("known"), F.col("suspected")))
-    piece = lambda start, end: F.substr(F.col("text"), start + 1, end - start)
-    cut = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")),
-        lambda s, x: F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["kept"].alias("kept")))
-        .otherwise(F.struct(x["end"].alias("at"), F.concat(s["kept"], piece(s["at"], x["start"]), F.lit(mask)).alias("kept"))),
-        lambda s: F.concat(s["kept"], piece(s["at"], F.length("text"))),
-    )
-    clean = F.when(F.size("spans") > 0, cut).otherwise(F.col("row")[text])
+    clean = F.when(F.size("spans") > 0, _mask(F.col("text"), F.col("spans"), mask)).otherwise(F.col("row")[text])
     return found.select(*((clean if c == text else F.col("row")[c]).alias(c) for c in documents.columns))

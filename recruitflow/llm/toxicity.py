@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from recruitflow.llm.labelled import labelled_sample
 
-#: Labelled rows that the model is fitted on, and words that it learns from them, at most.
+#: Labelled rows that the model is fitted on, at most. They bound the words that it learns.
 SAMPLE_ROWS = 12_000
-LEARNED_WORDS = 5_000
 #: Common English insults.
 INSULTS = frozenset("idiot stupid moron dumb loser trash garbage scum pathetic worthless disgusting clown fool jerk ugly imbecile".split())
 #: Words for "you" and "your" in English, French, German and Spanish.
@@ -56,10 +55,10 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     sizes = dict(sample.groupBy("label").count().collect())
     words = sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("word")).where("word <> ''")
     toxic, other = F.sum("label"), F.sum(1 - F.col("label"))
-    odds = F.log((F.col("toxic") + 0.5) / (F.col("other") + 0.5))
-    found = words.groupBy("word").agg(toxic.alias("toxic"), other.alias("other")).where("toxic >= 3").orderBy(odds.desc(), "word").limit(LEARNED_WORDS)
-    lexicon = Lexicon({r.word: (r.toxic, r.other) for r in found.collect()}, sizes.get(1, 0), sizes.get(0, 0))
-    return lexicon._replace(words={w: c for w, c in lexicon.words.items() if lexicon.odds(w, None) >= CLEAR})
+    found = words.groupBy("word").agg(toxic.alias("toxic"), other.alias("other")).where("toxic >= 3")
+    lexicon = Lexicon({}, sizes.get(1, 0), sizes.get(0, 0))
+    odds = F.log((F.col("toxic") + 0.5) / (lexicon.toxic + 1)) - F.log((F.col("other") + 0.5) / (lexicon.other + 1))
+    return lexicon._replace(words={r.word: (r.toxic, r.other) for r in found.where(odds >= CLEAR).collect()})
 
 
 def describe(text: str, lexicon: Lexicon, label: int | None = None) -> list[float]:

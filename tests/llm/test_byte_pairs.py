@@ -21,7 +21,6 @@ def test_equals_merging_in_rank_order():
         text = "".join(rng.choices(" \n\taabcdetheinon'sTX019.,=-\x1c éß漢😀\u0301\x85", k=rng.randint(0, 40)))
         ids = np.frombuffer(pairs.encode(text), "i4").tolist()
         assert ids == expected.encode_ordinary(text), repr(text)
-        assert pairs.decode(ids) == text.encode()
 
 
 def test_odd_rows(spark):
@@ -31,3 +30,11 @@ def test_odd_rows(spark):
     assert len(rows) == 8 and any(r.text == LONG for r in rows)
     for r in rows:
         assert r.coded == expected.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
+
+
+def test_one_pass_equals_two(spark):
+    coded = documents(spark).select("text", byte_pairs.encode_and_decode(F.col("text"), RANKS).alias("coded")).select("*", "coded.*").collect()
+    expected = reference()
+    assert len(coded) == 8
+    for r in coded:
+        assert r.ids == expected.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()

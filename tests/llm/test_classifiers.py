@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from recruitflow.llm import quality, toxicity
-from recruitflow.llm.labelled import remainder
+from recruitflow.llm.labelled import labelled_sample, remainder
 from tests.llm.odd_rows import ROWS, documents
 
 
@@ -47,3 +48,31 @@ def test_labels_of_one_class_or_none(spark):
         assert {r.toxicity for r in toxicity.fit(docs, some, F.lit(True)).score(docs).collect()} == {expected[0]}
         model = quality.fit(docs, some, F.lit(True))
         assert {r.s for r in docs.select(model.score(F.col("text")).alias("s")).collect()} == {expected[1]}
+
+
+def test_of_equal_texts_the_smallest_id_counts(spark):
+    docs = documents(spark, [(3, "same"), (1, "same"), (2, "same"), (4, "other")]).repartition(4)
+    labels = spark.createDataFrame([(3, 0, 0), (1, 1, 1), (2, 0, 0), (4, 0, 0)], "doc_id long, quality int, toxic int")
+    assert sorted(map(tuple, labelled_sample(docs, labels, "toxic", F.lit(True), 10).collect())) == [(1, "same", 1), (4, "other", 0)]
+
+
+def test_dual_coordinate_descent_reaches_the_best_weights():
+    rng = np.random.default_rng(3)
+    dense = rng.normal(size=(60, 4))
+    signs = np.where(dense @ [1, -2, 0.5, 0] + rng.normal(size=60) > 0, 1.0, -1.0)
+    loss = lambda w: w @ w / 2 + np.maximum(1 - signs * (dense @ w), 0).sum()
+    found = quality.dual_coordinate_descent([(np.arange(4), row) for row in dense], signs, 4, rounds=2000)
+    assert all(loss(found) <= loss(found + step * rng.normal(size=4)) + 1e-4 for step in (1, 0.1, 0.01, 0.001) for _ in range(200))
+
+
+def test_long_texts_bound_the_sample(spark):
+    docs, labels = examples(spark)
+    model = quality.fit(docs, labels, F.lit(True), sample_bytes=200_000)
+    scored = docs.select("doc_id", model.score(F.col("text")).alias("score")).withColumn("held", F.lit(True))
+    assert model.weights is not None and share_right(scored, labels, "quality") > 0.95
+
+
+def test_no_documents_to_learn_quality_from(spark):
+    docs, labels = examples(spark)
+    model = quality.fit(docs.limit(0), labels, F.lit(True))
+    assert {r.s for r in docs.select(model.score(F.col("text")).alias("s")).collect()} == {0.0}
