@@ -17,10 +17,11 @@ Other columns are ignored.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +63,20 @@ def tile(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int,
                 if size >= length:
                     found.append((-size, start, at))
         marked = False
-        for size, start, at in sorted(found):
+        heapq.heapify(found)
+        while found:
+            size, start, at = heapq.heappop(found)
             ours, theirs = item[start : start - size], text[at : at - size]
-            if (ours == theirs).all():  # no tile has taken a part of it
+            # Where other tiles have taken a part of it, the rest waits for its turn by its own length.
+            ends = np.flatnonzero(np.append(ours != theirs, True))
+            if ends[0] == -size:
                 ours[:], theirs[:] = np.uint64(2**64 - 1), np.uint64(0)
                 tiles.append((start, at, -size))
                 marked = True
+            else:
+                for first, end in pairwise([-1, *ends.tolist()]):
+                    if end - first > length:
+                        heapq.heappush(found, (first + 1 - end, start + first + 1, at + first + 1))
         if not marked:
             length = max(length // 2, least) if length > least else 0
     return tiles
@@ -127,10 +136,13 @@ class Benchmark:
         return np.where(inside, ids, np.uint64(0))[kept]
 
 
-def blocks(benchmark: DataFrame, seed: int, coverage: float, block_chars: int = BLOCK_CHARS) -> Iterator[Benchmark]:
-    """Indexes of parts of `benchmark` (item_id, text), each of about `block_chars` characters."""
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = size // block_chars + 1
+def block_count(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> int:
+    """Parts of about `block_chars` characters in which `benchmark` (item_id, text) is indexed."""
+    return (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+
+
+def blocks(benchmark: DataFrame, count: int, seed: int, coverage: float) -> Iterator[Benchmark]:
+    """Indexes of `count` parts of a benchmark, read one at a time."""
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     for i in range(count):
         yield Benchmark([tuple(r) for r in benchmark.where(part == i).select("item_id", "text").collect()], seed, coverage)
@@ -147,17 +159,23 @@ def leaks(text: Column, block: Benchmark) -> Column:
     return F.arrow_udf(find, "array<struct<item_id:long,coverage:double,tiles:int>>").asNondeterministic()(text)
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8) -> DataFrame:
+# With several blocks, each one's results are saved before the next is read, so that the driver holds one at a time.
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """`doc_id`, `item_id`, `coverage` and `tiles` for each item found in `documents` (doc_id, text)."""
-    found = [documents.select("doc_id", F.inline(leaks(F.col("text"), block))) for block in blocks(benchmark, seed, coverage)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
+    count, result = block_count(benchmark, block_chars), None
+    for block in blocks(benchmark, count, seed, coverage):
+        found = documents.select("doc_id", F.inline(leaks(F.col("text"), block)))
+        found = found.checkpoint() if count > 1 else found
+        result = result.union(found) if result else found
     return result
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8) -> DataFrame:
+def without_leaks(documents: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The rows of `documents` into which no benchmark item leaked."""
-    for block in blocks(benchmark, seed, coverage):
+    count = block_count(benchmark, block_chars)
+    for block in blocks(benchmark, count, seed, coverage):
         documents = documents.where(F.size(leaks(F.col("text"), block)) == 0)
+        documents = documents.checkpoint() if count > 1 else documents
     return documents

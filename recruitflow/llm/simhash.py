@@ -3,13 +3,14 @@
 A fingerprint has 64 bits. Its 32 two-bit segments are mapped to the number of
 ones in each: between two such vectors the Manhattan distance is at most the
 number of differing bits. Close pairs therefore differ by at most one in one half
-of their vectors, and meet in a cell of a grid over that half. Inside a cell the
-bits themselves are compared, and only links that connect new texts are kept,
+of their vectors, and meet in a cell of a grid over that half. Crowded cells are split
+by the fingerprint's 16-bit quarters, of which close pairs share at least one. Inside a cell the
+bits themselves are compared, and only links that connect new fingerprints are kept,
 so large groups of copies never turn into all their pairs.
 
 Defined results: a null or blank text has fingerprint zero and is linked like
 any other; rows that repeat a `doc_id` are judged by their own texts; a document
-without `doc_id` takes the component of its fingerprint, null if all its copies
+without `doc_id` takes the component of its fingerprint, null if all members
 lack one. Other columns are ignored.
 """
 
@@ -28,6 +29,8 @@ from recruitflow.llm.components import connected_components
 
 SEED = 42
 BLOCK = 1 << 14  # shingles hashed at a time
+#: Fingerprints from which a grid cell is split.
+CROWDED = 4096
 
 
 def fingerprint(text: str | None, words_per_shingle: int = 3) -> int:
@@ -87,12 +90,12 @@ def close_links(bits: np.ndarray, most: int) -> list[tuple[int, int]]:
 
 
 def link_cells(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Links within each cell, from rows (cell, bits, node) that arrive cell by cell."""
-    held = [np.zeros(0, np.int64)] * 3
+    """Links within each cell, from rows (cell, bits) that arrive cell by cell."""
+    held = [np.zeros(0, np.int64)] * 2
     for batch in chain(batches, [None]):
         if batch is not None:
             held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
-        cell, bits, node = held
+        cell, bits = held
         starts = np.flatnonzero(np.diff(cell, prepend=cell[:1] - 1)) if len(cell) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(cell))
         if batch is not None:
@@ -102,18 +105,34 @@ def link_cells(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Reco
         done = int(ends[-1]) if len(ends) else 0
         if links:
             a, b = np.array(links).T
-            yield pa.RecordBatch.from_pydict({"a": node[a], "b": node[b]})
+            yield pa.RecordBatch.from_pydict({"a": bits[a], "b": bits[b]})
         held = [h[done:] for h in held]
 
 
-def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """`doc_id`, `fingerprint` (16 hex digits) and `component_id` (the smallest linked doc_id) of `documents` (doc_id, text)."""
+def split_crowded(gridded: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """The rows (cell, bits) with cells of more than `crowded` fingerprints replaced by four smaller ones for each."""
+    large = gridded.groupBy("cell").count().where(F.col("count") > crowded).select("cell", F.lit(True).alias("crowded"))
+    quarters = F.array(*(F.xxhash64("cell", F.lit(i), F.shiftrightunsigned("bits", 16 * i).bitwiseAND(F.lit(0xFFFF))) for i in range(4)))
+    return gridded.join(large, "cell", "left").select(F.explode(F.when(F.col("crowded"), quarters).otherwise(F.array("cell"))).alias("cell"), "bits")
+
+
+def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, most_bits: int = 3, crowded: int = CROWDED) -> DataFrame:
+    """`doc_id`, `fingerprint` (16 hex digits), `component_id` (the smallest linked doc_id) and `text_hash` of `documents` (doc_id, text)."""
     if not 0 <= most_bits <= 3:
         raise ValueError("the grid finds pairs of up to 3 differing bits")
-    prints = documents.select("doc_id", fingerprints(F.col("text"), words_per_shingle).alias("bits")).checkpoint()
-    groups = prints.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node is not null")
-    gridded = groups.select(F.explode(cells(F.col("bits"))).alias("cell"), "bits", "node")
+    prints = documents.select("doc_id", fingerprints(F.col("text"), words_per_shingle).alias("bits"), F.xxhash64("text").alias("text_hash")).checkpoint()
+    groups = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    gridded = split_crowded(groups.select(F.explode(cells(F.col("bits"))).alias("cell"), "bits"), crowded)
     found = gridded.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda batches: link_cells(batches, most_bits), "a long, b long")
-    components = connected_components(found)
-    merged = groups.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(merged, "bits", "left").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    components = connected_components(found).toDF("bits", "component")
+    merged = groups.join(components, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    smallest = merged.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = merged.join(smallest, "component").select("bits", "component_id")
+    return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
+
+
+def without_near_duplicates(documents: DataFrame, words_per_shingle: int = 3, most_bits: int = 3) -> DataFrame:
+    """Of each group of near duplicates in `documents` the one with the smallest id; those without an id stay, equal ones once."""
+    copies = near_duplicates(documents, words_per_shingle, most_bits).where("doc_id <> component_id").select("doc_id", "text_hash")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(copies, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from recruitflow.llm.decontaminate import blocks, contaminated, tile, without_leaks
+from recruitflow.llm.decontaminate import block_count, blocks, contaminated, tile, without_leaks
 from tests.llm.odd_rows import LONG, ROWS, documents
 
 
@@ -24,8 +24,8 @@ def covered_by_plain_search(item, text, least):
 
 def test_tiles_equal_plain_search():
     rng = random.Random(3)
-    for _ in range(150):
-        item, text = ([rng.randint(1, 4) for _ in range(rng.randint(3, n))] for n in (20, 30))
+    for _ in range(5000):
+        item, text = ([rng.randint(1, 3) for _ in range(rng.randint(3, n))] for n in (14, 18))
         tiles = tile(np.array(item, np.uint64), np.array(text, np.uint64), 3)
         assert sum(t[2] for t in tiles) == covered_by_plain_search(item, text, 3)
         assert all(item[a : a + n] == text[b : b + n] for a, b, n in tiles)
@@ -44,10 +44,12 @@ def test_finds_reordered_passages(spark):
     assert found[11, 1].tiles == 2 and found[11, 1].coverage == 1.0
     kept = without_leaks(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 6, 8, 12, 13]
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark, block_chars=40).collect()} == set(found)
+    assert sorted(map(str, without_leaks(docs, benchmark, block_chars=40).collect())) == sorted(map(str, kept.collect()))
     assert contaminated(docs, benchmark.limit(0)).count() == 0 and len(LONG) > 10_000
 
 
 def test_blocks_hold_every_item_once(spark):
     benchmark = spark.createDataFrame([(i, ITEM) for i in range(20)], "item_id long, text string")
-    parts = list(blocks(benchmark, 5, 0.8, block_chars=500))
+    parts = list(blocks(benchmark, block_count(benchmark, 500), 5, 0.8))
     assert len(parts) > 2 and sorted(key for p in parts for key, _ in p.items) == list(range(20))
