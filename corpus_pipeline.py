@@ -4,8 +4,8 @@ Each stage takes the session, its documents and the folder of the other tables.
 All but the last return the columns of the documents. `run` writes each stage's
 result as Parquet, so a lost executor or a later failure never repeats earlier stages.
 
-Documents with null or empty texts pass every filter, as do those without an id,
-which can't be told from others as duplicates. An empty table passes through.
+Documents with null or empty texts are near duplicates of each other and pass every other
+filter. Those without an id are duplicates only of equal texts. An empty table passes through.
 """
 
 from __future__ import annotations
@@ -33,8 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each group of near duplicates the document with the smallest id."""
     ensure_checkpoint_dir(spark)
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return simhash.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +49,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = docs.select("doc_id", "text", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
-    decoded = coded.withColumn("decoded", byte_pairs.decode(F.col("ids"), ranks))
+    coded = docs.select("doc_id", "text", byte_pairs.encode_and_decode(F.col("text"), ranks).alias("coded"))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
+    return coded.select("doc_id", "text", "coded.*").select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
 
 
 STAGES = [
