@@ -79,13 +79,13 @@ def main(argv: list[str] | None = None) -> None:
         cycles = run_until_idle(t.tracking(), t.job(), FactTable(spark, args.fact))
         print(f"appending cycles: {cycles}")
     elif args.command == "fact-stream":
-        from recruitflow import schemas as S
         from recruitflow.sources.tables import TableSet
         from recruitflow.streaming import fact_stream as FS
+        from recruitflow.streaming import ingest as ING
         from recruitflow.streaming.sources import parquet_stream
         trigger = {"processingTime": "5 seconds"} if args.continuous else None
         job = TableSet(spark, args.tables).job
-        FS.start_fact_stream(parquet_stream(spark, args.events, S.TRACKING), job, f"{args.out}/fact",
+        FS.start_fact_stream(parquet_stream(spark, args.events, ING.STORED), job, f"{args.out}/fact",
                              f"{args.out}/_checkpoints/fact", trigger=trigger).awaitTermination()
     else:
         from recruitflow.streaming import ingest as ING

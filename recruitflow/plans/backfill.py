@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recruitflow.functions.timeparts import at_or_before_mark_second, mark_literal
 from recruitflow.operators import messages as MSG
 from recruitflow.operators.fact import build_hourly_fact
-from recruitflow.schemas import EVENT_DATE, TRACKING
 from recruitflow.sources.fact_table import FactTable
-from recruitflow.streaming.ingest import with_event_date
-from recruitflow.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
-
-STORED = T.StructType([*TRACKING.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+from recruitflow.streaming.ingest import POSITION, event_table, with_event_date
 
 
 def missing_events(topic: DataFrame, stored: DataFrame) -> DataFrame:
@@ -27,16 +21,16 @@ def backfill(topic: DataFrame, events: str, job: DataFrame, fact: FactTable, run
     """Stores the topic's missing events in the event table under `events`, and adds to the fact those that
     the next refresh would skip, as they are timed up to its mark. Returns the fact rows that the run added.
 
-    `run` numbers the repair; take one that no micro-batch of the ingest uses, such as a negative number.
+    `run`, a negative number, names the repair.
     A run that stopped halfway is finished by repeating it with its number, and repeating a finished one
     changes nothing. The ingest may go on meanwhile, once it has passed the outage.
     """
-    spark, load = topic.sparkSession, f"backfill{run}"
+    table, load = event_table(topic.sparkSession, events), f"backfill{run}"
     while not fact.has_load(load):
         mark = fact.mark()
-        others = read_batches(spark, events, STORED).where(F.col(BATCH_COLUMN) != run)
-        write_batch(with_event_date(MSG.as_tracking_rows(missing_events(topic, others))), run, events, partition_by=(EVENT_DATE,))
-        added = read_batches(spark, events, STORED).where((F.col(BATCH_COLUMN) == run) & at_or_before_mark_second("ts", mark))
+        missing = missing_events(topic, table.copies(other_than=run))
+        table.write(with_event_date(MSG.as_tracking_rows(missing, POSITION)), run)
+        added = table.batch(run).where(at_or_before_mark_second("ts", mark))
         if fact.append(build_hourly_fact(added, job, stamp=mark_literal(mark)), planned_mark=mark, load=load):
             break
     return fact.rows_of(load)

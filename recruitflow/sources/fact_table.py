@@ -2,10 +2,9 @@
 
 Every write, be it an appended load or a rewrite of some dates, goes to a folder
 of its own: `load=<id>/dates=<date>/`. It counts once the next numbered snapshot
-exists under `_snapshots`: a small file that names the live date folders and
-the high-water mark. The file appears in one atomic rename that fails when another
-writer took the number first. Readers use the latest snapshot only, so they see a write
-whole or not at all, and a write that stopped halfway leaves the old contents.
+names it among the live date folders, with the high-water mark. Readers use the latest
+snapshot only, so they see a write whole or not at all, and a write that stopped
+halfway leaves the old contents.
 
 Folders that no snapshot names any more stay until the table's owner clears them.
 """
@@ -13,16 +12,15 @@ Folders that no snapshot names any more stay until the table's owner clears them
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recruitflow.functions.timeparts import INITIAL_MARK, from_micros, mark_literal
 from recruitflow.schemas import FACT, FACT_COLUMNS
+from recruitflow.sources.snapshots import ChangedMeanwhile, Snapshots
 
 PARTITION_COLUMN = "dates"
 
@@ -42,46 +40,21 @@ class Snapshot(NamedTuple):
         return from_micros(self.mark) or INITIAL_MARK
 
 
-class ChangedMeanwhile(RuntimeError):
-    """Another writer published first."""
-
-
 class FactTable:
     """An hourly fact under `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _names(self, folder: str) -> list[str]:
-        """The entries of a folder; none while it does not exist."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-        store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [f.getPath().getName() for f in store.listStatus(path)] if store.exists(path) else []
+        self.snapshots = Snapshots(spark, path)
+        self.path = self.snapshots.path
 
     def snapshot(self) -> Snapshot:
         """The latest published contents."""
-        versions = [int(n) for n in self._names("_snapshots") if n.isdigit()]
-        if not versions:
-            return Snapshot()
-        text = self.spark.read.text(f"{self.path}/_snapshots/{max(versions):012d}", wholetext=True).first()[0]
-        about = json.loads(text)
-        return Snapshot(max(versions), tuple(about["folders"]), about["mark"], tuple(about.get("loads", ())))
+        version, about = self.snapshots.latest()
+        return Snapshot(version, tuple(about["folders"]), about["mark"], tuple(about.get("loads", ()))) if version else Snapshot()
 
     def _publish(self, new: Snapshot) -> None:
-        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        folder = f"{self.path}/_snapshots"
-        draft, final = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}") for name in (f".{uuid.uuid4().hex}", f"{new.version:012d}"))
-        out = draft.getFileSystem(conf).create(draft)
-        out.write(bytearray(json.dumps({"folders": new.folders, "mark": new.mark, "loads": new.loads}).encode()))
-        out.close()
-        never_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
-        try:
-            jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.getFileSystem(conf).makeQualified(draft).toUri(), conf).rename(draft, final, never_overwrite)
-        except Py4JJavaError as e:
-            if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
-                raise ChangedMeanwhile(self.path) from e
-            raise
+        self.snapshots.publish(new.version, {"folders": new.folders, "mark": new.mark, "loads": new.loads})
 
     def _write(self, rows: DataFrame, name: str = "") -> tuple[tuple[str, ...], int | None]:
         """Writes rows to a new folder, unseen by readers; returns its date folders and latest stamp."""
@@ -89,7 +62,7 @@ class FactTable:
         # Adaptive execution splits a heavy date into files of the advisory size and merges small ones.
         (rows.select(*FACT_COLUMNS).hint("rebalance", PARTITION_COLUMN)
          .write.partitionBy(PARTITION_COLUMN).parquet(f"{self.path}/{load}"))
-        folders = tuple(f"{load}/{name}" for name in self._names(load) if name.startswith(f"{PARTITION_COLUMN}="))
+        folders = tuple(f"{load}/{name}" for name in self.snapshots.names(load) if name.startswith(f"{PARTITION_COLUMN}="))
         return folders, self._read(folders).agg(F.unix_micros(F.max("lastest_update_time"))).first()[0]
 
     def _read(self, folders: tuple[str, ...]) -> DataFrame:

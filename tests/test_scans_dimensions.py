@@ -12,7 +12,6 @@ CASES = [
     ("job_dimension", scans.job_dimension, scans.JOB_DIMENSION_SQL),
     ("job_group_ids", scans.job_group_ids, scans.JOB_GROUP_IDS_SQL),
     ("distinct_publishers", scans.distinct_publishers, scans.DISTINCT_PUBLISHERS_SQL),
-    ("dedup_tracking", scans.dedup_tracking, scans.DEDUP_TRACKING_SQL),
     ("incremental_scan", scans.incremental_scan, scans.INCREMENTAL_SCAN_SQL),
     ("batch_stamp", scans.batch_stamp, scans.BATCH_STAMP_SQL),
     ("source_high_water_mark", scans.source_high_water_mark, scans.SOURCE_HIGH_WATER_MARK_SQL),
