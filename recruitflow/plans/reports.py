@@ -2,7 +2,7 @@
 
 Every report aggregates events before it joins a dimension, so a hot job or
 publisher is absorbed by the map-side partial aggregate and the join sees one
-row per key instead of one per event.
+row per key (and time, where that matters) instead of one per event.
 """
 
 from __future__ import annotations
@@ -222,7 +222,7 @@ def publisher_bid_bounds_check(spark: SparkSession, base: str) -> DataFrame:
 def events_outside_campaign_dates(spark: SparkSession, base: str) -> DataFrame:
     """Per campaign, counted events recorded before its start or after its end date."""
     t = TableSet(spark, base)
-    ev = counted_events(t.tracking()).select("campaign_id", "ts")
+    ev = counted_events(t.tracking()).groupBy("campaign_id", "ts").agg(F.count("*").alias("n"))
     flights = t.campaign().select(
         F.col("id").alias("campaign_id"),
         parse_export_datetime("start_date").alias("start_at"),
@@ -230,7 +230,7 @@ def events_outside_campaign_dates(spark: SparkSession, base: str) -> DataFrame:
     joined = ev.join(flights, "campaign_id", "inner")
     outside = (F.col("ts") < F.col("start_at")) | (F.col("ts") > F.col("end_at"))
     return joined.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.coalesce(outside, F.lit(False))).alias("outside"))
+        F.sum("n").alias("events"), F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("outside"))
 
 
 def event_campaign_mismatch(spark: SparkSession, base: str) -> DataFrame:
