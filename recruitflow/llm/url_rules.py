@@ -39,7 +39,7 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
-    """The longest rule that fits (of equal ones the first given) as a struct (allow, pattern), null if none does."""
+    """The longest rule that fits (of equal ones the last given) as a struct (allow, pattern), null if none does."""
     fits = F.lit(None).cast("struct<allow:boolean,pattern:string>")
     for rule in sorted(rules, key=lambda r: len(r.pattern)):
         domain, slash, start = rule.pattern.partition("/")
