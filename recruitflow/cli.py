@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from recruitflow.session import ensure_checkpoint_dir, recommended_conf
 
-PLAN_MODULES = ("rollups", "reports", "scans", "dimensions", "messages", "refresh", "replay", "streams", "journeys", "audiences")
+PLAN_MODULES = ("rollups", "reports", "scans", "dimensions", "messages", "refresh", "replay", "streams", "journeys", "audiences", "billing", "recommendations")
 
 
 def find_job(name: str):
