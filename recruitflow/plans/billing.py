@@ -40,11 +40,14 @@ def paid_clicks(clicks: DataFrame, free_seconds: int = FREE_SECONDS) -> DataFram
 
     Steps double in length each round: the first round finds each second payment, the next the third and fourth.
     So even years of daily clicks take about ten rounds, and only histories that long take part in the last ones.
+    Most histories end within the free time of their first click, and take part in none.
     """
     spark = clicks.sparkSession
     folder = work_dir(spark, "payments")
-    paid = store(clicks.groupBy("uid", "job_id").agg(F.min("click").alias("click")).select("click"), f"{folder}/first")
-    steps = store(next_payable(clicks, free_seconds), f"{folder}/steps")
+    histories = store(clicks.groupBy("uid", "job_id").agg(F.min("click").alias("click"), F.max("click.ts").alias("last")), f"{folder}/histories")
+    paid = histories.select("click")
+    longer = histories.where(F.unix_micros("last") - F.unix_micros("click.ts") >= free_seconds * 1_000_000)
+    steps = store(next_payable(clicks.join(longer, ["uid", "job_id"], "left_semi"), free_seconds), f"{folder}/steps")
     rounds = 0
     while not steps.isEmpty():
         rounds += 1
