@@ -6,7 +6,7 @@
     spark-submit recruitflow/cli.py fact-stream --events /data/ingest/tracking --tables /data/tables --out /data/fact
 
 `run` executes any job in recruitflow.plans that takes (spark, tables) and
-writes its result as Parquet; `refresh` runs refresh cycles against a stored
+writes its result as Parquet to a new folder; `refresh` runs refresh cycles against a stored
 fact until one appends nothing; `ingest` streams the stored topic copy, or a
 Kafka topic when --kafka-servers is given, into an event table; `fact-stream`
 keeps hourly partials current from an event table folder.
@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = session(args.shuffle_partitions, args.ui)
 
     if args.command == "run":
-        find_job(args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        find_job(args.job)(spark, args.tables).write.parquet(args.out)
     elif args.command == "refresh":
         from recruitflow.plans.refresh import run_until_idle
         from recruitflow.sources.fact_table import FactTable
