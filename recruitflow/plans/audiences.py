@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from recruitflow.functions.timeparts import utc_date
 from recruitflow.operators.events import counted_events, timed, zero_if_null
 from recruitflow.operators.fact import with_company
-from recruitflow.session import work_dir
+from recruitflow.session import setting, work_dir
 from recruitflow.sources.tables import TableSet, store
 
 #: Size of the visitor sketches: 2^14 registers, for an error of about 0.8 %.
 SKETCH_SIZE = 14
 
+#: Shuffled counts that one task of the drill-down report takes: it makes a row for each level of every count.
+COUNTS_PER_TASK = "4m"
+
 
 def drilldown_report(spark: SparkSession, base: str) -> DataFrame:
     """One table to drill down from the total to company, campaign and job, per day and for all days.
@@ -33,12 +36,14 @@ def drilldown_report(spark: SparkSession, base: str) -> DataFrame:
     levels = [[*some, *ids[:n]] for n in range(4) for some in (["dates"], [])]
     used = sum(1 - F.grouping(i) for i in ids)
     sums = ["clicks", "spend", "conversions", "qualified", "disqualified"]
-    report = (with_company(counts, t.job()).groupingSets(levels, "dates", *ids)
+    # Visitors' counts are kept together, as most of their rows then merge before the next shuffle.
+    report = (with_company(counts, t.job()).hint("rebalance", "uid").groupingSets(levels, "dates", *ids)
               .agg(F.element_at(F.array(*map(F.lit, ("total", "company", "campaign", "job"))), (used + 1).cast("int")).alias("level"),
                    *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums), F.count_distinct("uid").alias("visitors")))
     # Without events the total for all days would still have its row.
     report = report.where("clicks + conversions + qualified + disqualified > 0")
-    return store(report.select("level", "dates", *ids, *sums, "visitors"), work_dir(spark, "drilldown"))
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", COUNTS_PER_TASK):
+        return store(report.select("level", "dates", *ids, *sums, "visitors"), work_dir(spark, "drilldown"))
 
 
 def reach_summaries(tracking: DataFrame) -> DataFrame:

@@ -20,6 +20,18 @@ def test_drilldown_matches_sql_and_adds_up(spark, sf_dir):
     assert len(sums) == 8 and len({(r.c, r.s) for r in sums}) == 1
 
 
+def test_tasks_that_make_all_levels_get_few_counts(spark, sf_dir, monkeypatch):
+    stored, store = [], audiences.store
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    monkeypatch.setattr(audiences, "store", lambda rows, path: stored.append((rows, spark.conf.get(size))) or store(rows, path))
+    audiences.drilldown_report(spark, sf_dir)
+    [(rows, used)] = stored
+    below = rows._jdf.queryExecution().executedPlan().toString().partition("Expand")[2]
+    assert "REBALANCE_PARTITIONS" in below.partition("HashAggregate")[0]
+    assert used == audiences.COUNTS_PER_TASK and spark.conf.get(size) == before
+
+
 def test_reach_within_error(spark, sf_dir):
     found = {(p, d): n for p, d, n in spark_rows(audiences.publisher_reach(spark, sf_dir))}
     exact = {(p, d): n for p, d, n in duck(sf_dir).execute(EXACT_REACH_SQL).fetchall()}
